@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from .text import col_of, decode_utf8, first_line, strip_one_cr
 
 # Accepted event-time forms: yyyy-MM-dd or yyyy-MM-dd HH:mm:ss (read as UTC).
-DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):([0-5]\d):([0-5]\d))?$"
+DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):([0-5]\d):([0-5]\d))?\z"
 # Accepted integers: an optional minus sign and ASCII digits.
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"
 
 RATING_FIELDS = ("date", "film_id", "user_id", "rate")
 RATING_DDL = "date TIMESTAMP, film_id INT, user_id INT, rate INT"

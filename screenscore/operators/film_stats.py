@@ -9,12 +9,16 @@ from ..functions.clock import utc_day
 from ..functions.timewin import window_seconds, window_start
 from ..sources.topic import usable
 
-IN_SCALE = F.col("rate").between(1, 5)
+
+
+def in_scale() -> F.Column:
+    """Rates on the 1 to 5 scale."""
+    return F.col("rate").between(1, 5)
 
 
 def mean_rating(ratings: DataFrame, titles: DataFrame, days: int = 30) -> DataFrame:
     """Mean of in-scale rates per titled film and window (null and out-of-range rates ignored)."""
-    r = (usable(ratings).where(IN_SCALE)
+    r = (usable(ratings).where(in_scale())
          .select(window_start("date", days).alias("window_start"), "film_id", "rate"))
     agg = r.groupBy("window_start", "film_id").agg(F.count(F.lit(1)).alias("rated"),
                                                    F.avg("rate").alias("mean_rate"))
@@ -123,7 +127,7 @@ def rating_span(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 def rate_quantiles(ratings: DataFrame, titles: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of each titled film's in-scale rates, from a mergeable sketch."""
     q = F.percentile_approx("rate", [0.25, 0.5, 0.75], accuracy)
-    agg = (usable(ratings).where(IN_SCALE).select("film_id", "rate")
+    agg = (usable(ratings).where(in_scale()).select("film_id", "rate")
            .groupBy("film_id").agg(F.count(F.lit(1)).alias("rated"), q.alias("q")))
     return (agg.join(titles.select("film_id"), "film_id", "left_semi")
             .select("film_id", "rated", F.col("q")[0].cast("int").alias("q25"),
@@ -182,7 +186,7 @@ def unrated(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
 def out_of_range(ratings: DataFrame) -> DataFrame:
     """Messages per (film, rate) whose integer rate lies outside 1 to 5."""
-    return (ratings.where(F.col("film_id").isNotNull() & F.col("rate").isNotNull() & ~IN_SCALE)
+    return (ratings.where(F.col("film_id").isNotNull() & F.col("rate").isNotNull() & ~in_scale())
             .groupBy("film_id", "rate").agg(F.count(F.lit(1)).alias("ratings")))
 
 

@@ -38,8 +38,8 @@ def split_title_lines(texts: DataFrame) -> DataFrame:
     """Split decoded lines into (line_no, film_id, release_year, title); invalid ids dropped."""
     parts = F.split(strip_one_cr("text"), ",", 3)
     raw_id, raw_year, raw_title = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    film_id = F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("int"))
-    year = F.when(raw_year.rlike(r"^[0-9]+$"), raw_year.try_cast("int"))
+    film_id = F.when(raw_id.rlike(r"^[0-9]+\z"), raw_id.try_cast("int"))
+    year = F.when(raw_year.rlike(r"^[0-9]+\z"), raw_year.try_cast("int"))
     quoted = (F.char_length(raw_title) >= 2) & raw_title.startswith('"') & raw_title.endswith('"')
     return (texts.select("line_no", film_id.alias("film_id"), year.alias("release_year"),
                          raw_title.alias("t"), quoted.alias("q"))
