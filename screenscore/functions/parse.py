@@ -3,6 +3,11 @@
 The rules are strict and positional: the line is split on every comma with
 no quoting and no trimming, missing fields are null, extra fields are
 ignored, and a bad field never nulls its neighbours.
+
+Every expression here is cheap on purpose.  The optimizer copies a parsed
+column into each filter and derived column that uses it, so a field is
+checked with one anchored ``rlike`` and its parts are cut at fixed
+positions instead of by regex groups.
 """
 
 from __future__ import annotations
@@ -10,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of, decode_utf8, first_line, strip_one_cr
+from .text import col_of, strip_one_cr
 
 # Accepted event-time forms: yyyy-MM-dd or yyyy-MM-dd HH:mm:ss (read as UTC).
-DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):([0-5]\d):([0-5]\d))?\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 # Accepted integers: an optional minus sign and ASCII digits.
 INT_PATTERN = r"^-?[0-9]+\z"
 
@@ -21,24 +26,24 @@ RATING_FIELDS = ("date", "film_id", "user_id", "rate")
 RATING_DDL = "date TIMESTAMP, film_id INT, user_id INT, rate INT"
 
 
+def _digits(field: Column, pos: int, n: int) -> Column:
+    return F.substring(field, pos, n).try_cast("int")
+
+
 def parse_event_time(field: Column) -> Column:
     """A real calendar time of the accepted forms, as a UTC instant, else null.
 
-    Built with ``try_make_timestamp`` and an explicit UTC zone so the result
-    never depends on the session time zone.
+    The form is checked by one anchored pattern (hours 00-23, minutes and
+    seconds 00-59); the date part is cast to DATE, which rejects impossible
+    days such as February 30; the instant is built from epoch arithmetic, so
+    it never depends on the session time zone.
     """
-    ok = field.rlike(DATE_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(field, DATE_PATTERN, i).cast("int")
-
-    def time_part(i: int) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(field, DATE_PATTERN, i), F.lit("")).cast("int"), F.lit(0))
-
-    ts = F.try_make_timestamp(
-        part(1), part(2), part(3), time_part(4), time_part(5),
-        time_part(6).cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(ok, ts)
+    day = F.substring(field, 1, 10).try_cast("date")
+    clock = F.when(F.length(field) == 19,
+                   _digits(field, 12, 2) * 3600 + _digits(field, 15, 2) * 60 + _digits(field, 18, 2)
+                   ).otherwise(F.lit(0))
+    seconds = F.unix_date(day).cast("bigint") * F.lit(86400) + clock
+    return F.when(field.rlike(DATE_PATTERN), F.timestamp_seconds(seconds))
 
 
 def parse_int(field: Column) -> Column:
@@ -46,10 +51,22 @@ def parse_int(field: Column) -> Column:
     return F.when(field.rlike(INT_PATTERN), field.try_cast("int"))
 
 
+def csv_field(line: Column, i: int) -> Column:
+    """The i-th (0-based) comma-separated field of ``line``, null when missing.
+
+    Works on the UTF-8 bytes with ``substring_index``, with no regex and no
+    string conversion, so the copies the optimizer makes of it stay cheap.
+    """
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
+    upto = F.substring_index(line, ",", i + 1)
+    field = F.substring_index(upto, ",", -1) if i > 0 else upto
+    return F.when(commas >= F.lit(i), field) if i > 0 else field
+
+
 def rating_line_fields(line: Column | str) -> list[Column]:
     """Typed (date, film_id, user_id, rate) columns of an already-cleaned line."""
-    parts = F.split(col_of(line), ",")
-    fields = [F.get(parts, i) for i in range(4)]
+    line = col_of(line)
+    fields = [csv_field(line, i) for i in range(4)]
     return [
         parse_event_time(fields[0]).alias("date"),
         parse_int(fields[1]).alias("film_id"),
@@ -59,8 +76,8 @@ def rating_line_fields(line: Column | str) -> list[Column]:
 
 
 def clean_payload_line(text: Column | str) -> Column:
-    """The part of a decoded payload that is parsed: first line, one CR removed."""
-    return strip_one_cr(first_line(col_of(text)))
+    """The part of a payload that is parsed: first line, one trailing CR removed."""
+    return strip_one_cr(F.substring_index(col_of(text), "\n", 1))
 
 
 def clean_archive_line(line: Column | str) -> Column:
@@ -69,8 +86,14 @@ def clean_archive_line(line: Column | str) -> Column:
 
 
 def parse_payload(value: Column | str) -> list[Column]:
-    """Rating columns of a binary topic payload (null payload gives four nulls)."""
-    return rating_line_fields(clean_payload_line(decode_utf8(value)))
+    """Rating columns of a binary topic payload (null payload gives four nulls).
+
+    Fields are matched against ASCII-only patterns, so parsing the raw bytes
+    as text gives the same result as parsing the repaired UTF-8 text: an
+    invalid byte fails its field either way, and never equals a comma or a
+    newline.
+    """
+    return rating_line_fields(clean_payload_line(col_of(value).cast("string")))
 
 
 def parse_archive_line(line: Column | str) -> list[Column]:

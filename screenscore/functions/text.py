@@ -28,7 +28,8 @@ def is_valid_utf8(value: Column | str) -> Column:
 
 def strip_one_cr(text: Column | str) -> Column:
     """Remove exactly one trailing carriage return, if any."""
-    return F.regexp_replace(col_of(text), r"\r\z", "")
+    t = col_of(text)
+    return F.when(t.endswith("\r"), F.substring(t, F.lit(1), F.length(t) - F.lit(1))).otherwise(t)
 
 
 def first_line(text: Column | str) -> Column:

@@ -41,17 +41,36 @@ def score_measures(rate: str = "rate", exact: bool = True, rsd: float = 0.05) ->
     ]
 
 
+def usable_flag() -> F.Column:
+    return F.col("date").isNotNull() & F.col("film_id").isNotNull()
+
+
 def window_film_aggregates(ratings: DataFrame, days: int = 30, exact: bool = True) -> DataFrame:
-    """One row per (window_start, film_id) with at least one usable rating; no title join."""
-    placed = usable(ratings).select(window_start("date", days).alias("window_start"), "film_id", "rate")
-    return (placed.groupBy("window_start", "film_id").agg(*score_measures(exact=exact))
-            .select(*AGG_COLUMNS))
+    """One row per (window_start, film_id) with at least one usable rating; no title join.
+
+    Usability is tested per group, not per row: a rating without a date or
+    film id lands in a group with a null key, and those groups are dropped
+    after aggregation.  Written as a row filter, the optimizer would copy the
+    whole parse into a scan-side predicate and evaluate it twice per row.
+    """
+    placed = ratings.select(window_start("date", days).alias("window_start"), "film_id", "rate",
+                            usable_flag().alias("_usable"))
+    return (placed.groupBy("window_start", "film_id")
+            .agg(*score_measures(exact=exact), F.max("_usable").alias("_usable"))
+            .where(F.col("_usable")).select(*AGG_COLUMNS))
 
 
 def add_titles(aggregates: DataFrame, titles: DataFrame) -> DataFrame:
-    """Inner join to titles on film_id; films the title file lacks vanish."""
-    dim = titles.select("film_id", "title")
-    return aggregates.join(dim, "film_id", "inner").select(*RESULT_COLUMNS)
+    """Inner join to titles on film_id; films the title file lacks vanish.
+
+    The key comparison is null-safe so the optimizer derives no not-null
+    predicate on the parsed film id below the aggregation; aggregates never
+    carry a null film id and titles never do, so the rows are those of a
+    plain equi-join.
+    """
+    dim = titles.select(F.col("film_id").alias("_title_film"), "title")
+    joined = aggregates.join(dim, aggregates["film_id"].eqNullSafe(dim["_title_film"]), "inner")
+    return joined.select(*RESULT_COLUMNS)
 
 
 def window_scores(ratings: DataFrame, titles: DataFrame, days: int = 30, exact: bool = True) -> DataFrame:

@@ -16,8 +16,21 @@ from ..sources import archive, titles, topic
 from ..sources.tables import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that arrives in fewer splits than there are cores.
+
+    A table stored as one or two large row groups would otherwise be parsed
+    by one or two tasks.  Inputs with many splits (any large table) are left
+    alone, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rating_messages")
+    return spread(read_table(spark, data_dir, "rating_messages"))
 
 
 def ratings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -31,7 +44,7 @@ def ratings_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rating_lines")
+    return spread(read_table(spark, data_dir, "rating_lines"))
 
 
 def archive_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

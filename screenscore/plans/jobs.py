@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.constraints import split_valid, to_stored_types
 from ..functions.parse import parse_archive_line
 from ..functions.timewin import window_seconds
 from ..operators import changelog as clog
-from ..operators import film_stats, offsets, quality, scores, store, user_stats
+from ..operators import film_stats, microbatch, offsets, quality, scores, store, user_stats
 from ..operators.joins import dimension
 from ..sources import archive, titles, topic
 from ..sources.keyed_table import KeyedTable
@@ -360,7 +359,7 @@ def _keyed_table(spark: SparkSession, name: str) -> KeyedTable:
 def stored_form_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window scores written to a fresh keyed table in stored types; rejects kept apart."""
     table = _keyed_table(spark, "stored-form")
-    table.upsert_results(window_scores(spark, data_dir), batch_id=0)
+    table.write_revisions(window_scores(spark, data_dir), batch_id=0)
     return table.current()
 
 
@@ -368,7 +367,7 @@ def stored_scores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh window scores merged into the existing stored table, new rows replacing old."""
     table = _keyed_table(spark, "upsert")
     table.write_batch(inputs.stored(spark, data_dir).select(*store.STORED_COLUMNS), batch_id=0)
-    table.upsert_results(window_scores(spark, data_dir), batch_id=1)
+    table.write_revisions(window_scores(spark, data_dir), batch_id=1)
     return table.current()
 
 
@@ -408,7 +407,7 @@ def archive_scores_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     sc = scores.window_scores(inputs.archive_ratings(spark, data_dir), inputs.title_table(spark, data_dir),
                               WINDOW_DAYS)
     table = _keyed_table(spark, "backfill")
-    table.upsert_results(sc, batch_id=0)
+    table.write_revisions(sc, batch_id=0)
     return store.scan(table.current())
 
 
@@ -418,3 +417,23 @@ def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "published")
     msgs.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# --- micro-batch behaviour of the streaming job ---------------------------
+
+def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watermark of the final-mode job after each hourly micro-batch."""
+    b = microbatch.batched_ratings(inputs.messages(spark, data_dir))
+    return microbatch.watermarks(b).select(F.col("batch").cast("int"), "rows_in", "max_event", "watermark")
+
+
+def late_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings the final-mode job drops because their window had closed."""
+    b = microbatch.batched_ratings(inputs.messages(spark, data_dir))
+    return microbatch.drops(b, microbatch.watermarks(b), WINDOW_DAYS)
+
+
+def open_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and closed window-film groups of the final-mode job after each batch."""
+    b = microbatch.batched_ratings(inputs.messages(spark, data_dir))
+    return microbatch.open_state(b, microbatch.watermarks(b), WINDOW_DAYS)

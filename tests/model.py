@@ -8,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 
 HEADER = "date,film_id,user_id,rate"
-DATE_RE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):([0-5]\d):([0-5]\d))?$", re.ASCII)
+DATE_RE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):([0-5]\d):([0-5]\d))?\Z", re.ASCII)
 INT_RE = re.compile(r"^-?[0-9]+\Z")
 UTC = dt.timezone.utc
 
