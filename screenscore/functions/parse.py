@@ -81,8 +81,8 @@ def clean_payload_line(text: Column | str) -> Column:
 
 
 def clean_archive_line(line: Column | str) -> Column:
-    """An archive line with one trailing carriage return removed."""
-    return strip_one_cr(col_of(line))
+    """An archive line cleaned exactly as a payload: first line, one trailing CR removed."""
+    return clean_payload_line(line)
 
 
 def parse_payload(value: Column | str) -> list[Column]:
@@ -97,5 +97,5 @@ def parse_payload(value: Column | str) -> list[Column]:
 
 
 def parse_archive_line(line: Column | str) -> list[Column]:
-    """Rating columns of one archive text line."""
+    """Rating columns of one archive line, parsed exactly as a topic payload."""
     return rating_line_fields(clean_archive_line(line))

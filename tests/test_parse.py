@@ -74,7 +74,7 @@ def test_archive_lines_parse_like_payloads(spark, small_dir):
     got = {(r.file_name, r.line_no): (_utc(r.date), r.film_id, r.user_id, r.rate)
            for r in jobs.parse_archive_lines(spark, small_dir).collect()}
     for r in model.table(small_dir, "rating_lines"):
-        assert got[(r["file_name"], r["line_no"])] == model.parse_line(model.strip_cr(r["line"]))
+        assert got[(r["file_name"], r["line_no"])] == model.parse_payload(r["line"].encode("utf-8"))
 
 
 def test_window_edges_are_epoch_aligned(spark):
