@@ -49,9 +49,8 @@ def parse_line(line):
     """(date, film_id, user_id, rate) of one cleaned line."""
     if line is None:
         return (None, None, None, None)
-    parts = line.split(",")
-    get = lambda i: parts[i] if i < len(parts) else None
-    return (parse_date(get(0)), parse_int(get(1)), parse_int(get(2)), parse_int(get(3)))
+    parts = line.split(",") + [None] * 4
+    return (parse_date(parts[0]), parse_int(parts[1]), parse_int(parts[2]), parse_int(parts[3]))
 
 
 def parse_payload(value):
