@@ -29,11 +29,18 @@ def batch_index(origin_micros: Column, slice_micros: int = HOUR_MICROS) -> Colum
     return F.floor((F.unix_micros("timestamp") - origin_micros) / F.lit(slice_micros)).cast("int")
 
 
-def batched_ratings(messages: DataFrame, slice_micros: int = HOUR_MICROS) -> DataFrame:
-    """Parsed ratings with their micro-batch index ``batch`` (from the earliest broker stamp)."""
+def batched_ratings(messages: DataFrame, slice_micros: int = HOUR_MICROS,
+                    pause_before: int | None = None) -> DataFrame:
+    """Parsed ratings with their micro-batch index ``batch`` (from the earliest broker stamp).
+
+    ``pause_before`` models a stop and restart before slice h: the first run
+    ends with one batch without data, so slices h onward run one batch later.
+    """
     origin = messages.agg(F.min(F.unix_micros("timestamp"))).scalar()
-    return messages.select("partition", "offset", "timestamp", batch_index(origin, slice_micros).alias("batch"),
-                           *parse_payload("value"))
+    k = batch_index(origin, slice_micros)
+    if pause_before is not None:
+        k = F.when(k >= F.lit(int(pause_before)), k + 1).otherwise(k)
+    return messages.select("partition", "offset", "timestamp", k.alias("batch"), *parse_payload("value"))
 
 
 def watermarks(batched: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
@@ -151,3 +158,20 @@ def running_changelog(batched: DataFrame, titles: DataFrame, days: int = 30) ->
     return cum.join(titles.select("film_id", "title"), "film_id", "inner").select(
         F.col("batch").cast("int"), "window_start", "film_id", "title", "scores_sum", "scores_count",
         "unique_scores_count")
+
+
+def distinct_tuples(batched: DataFrame, wm: DataFrame) -> DataFrame:
+    """First copy of each usable (date, film_id, user_id, rate), unless it arrived late.
+
+    The first copy is the smallest (batch, partition, offset); it passes
+    when its date is after W(k-2) of its batch k, and no later copy ever does.
+    Null fields compare equal, as grouping keys do.
+    """
+    u = batched.where(F.col("date").isNotNull() & F.col("film_id").isNotNull())
+    first = (u.groupBy("date", "film_id", "user_id", "rate")
+             .agg(F.min(F.struct("batch", "partition", "offset")).alias("f"))
+             .select("date", "film_id", "user_id", "rate", F.col("f.batch").alias("batch"),
+                     F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset")))
+    j = first.join(F.broadcast(_lagged(wm, 2)), "batch", "left").withColumn("w", F.coalesce("w", F.lit(0)))
+    return (j.where(F.unix_seconds("date") > F.col("w"))
+            .select("partition", "offset", "date", "film_id", "user_id", "rate"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import parse_archive_line
 from ..functions.timewin import window_seconds
 from ..operators import changelog as clog
-from ..operators import film_stats, microbatch, offsets, quality, scores, store, user_stats
+from ..operators import film_stats, microbatch, offsets, quality, recommend, scores, store, user_stats
 from ..operators.joins import dimension
 from ..sources import archive, titles, topic
 from ..sources.keyed_table import KeyedTable
@@ -437,3 +437,10 @@ def open_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and closed window-film groups of the final-mode job after each batch."""
     b = microbatch.batched_ratings(inputs.messages(spark, data_dir))
     return microbatch.open_state(b, microbatch.watermarks(b), WINDOW_DAYS)
+
+
+# --- recommendation -------------------------------------------------------
+
+def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of an ALS model of user and film factors."""
+    return recommend.held_out_predictions(inputs.ratings(spark, data_dir))
