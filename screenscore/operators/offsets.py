@@ -40,14 +40,19 @@ def with_previous(messages: DataFrame, carry: Sequence[str] = (), block: int = O
     return joined.withColumn("prev", F.coalesce("_in", "_before")).drop("_blk", "_in", "_before")
 
 
+def retry_condition() -> F.Column:
+    """Never null: a predecessor exists, the value is non-null, key and value equal its own."""
+    return (F.col("prev").isNotNull() & F.col("value").isNotNull()
+            & F.col("key").eqNullSafe(F.col("prev.key")) & F.col("value").eqNullSafe(F.col("prev.value")))
+
+
 def retries(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Messages whose key and non-null value equal those of the previous present offset.
 
     Two null keys are equal.  Adds ``original_offset`` and ``delay_ms``.
     """
     p = with_previous(messages, ("key", "value", "timestamp"), block)
-    is_retry = (F.col("prev").isNotNull() & F.col("value").isNotNull()
-                & F.col("key").eqNullSafe(F.col("prev.key")) & (F.col("value") == F.col("prev.value")))
+    is_retry = retry_condition()
     delay = F.floor((F.unix_micros("timestamp") - F.unix_micros(F.col("prev.timestamp"))) / F.lit(1000))
     return (p.where(is_retry)
             .withColumn("original_offset", F.col("prev.offset"))
@@ -58,9 +63,7 @@ def retries(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 def without_retries(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """All messages except producer retries (repeats further apart stay)."""
     p = with_previous(messages, ("key", "value"), block)
-    is_retry = (F.col("prev").isNotNull() & F.col("value").isNotNull()
-                & F.col("key").eqNullSafe(F.col("prev.key")) & (F.col("value") == F.col("prev.value")))
-    return p.where(~is_retry).drop("prev")
+    return p.where(~retry_condition()).drop("prev")
 
 
 def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
