@@ -32,16 +32,19 @@ def rate_histogram(ratings: DataFrame, days: int = 30) -> DataFrame:
             .groupBy("window_start", "film_id", "rate").agg(F.count(F.lit(1)).alias("ratings")))
 
 
-def distinct_users(ratings: DataFrame, scores: DataFrame, days: int = 30, exact: bool = True,
+def distinct_users(ratings: DataFrame, titles: DataFrame, days: int = 30, exact: bool = True,
                    rsd: float = 0.02) -> DataFrame:
-    """Different non-null users per scored (window, film); exact or a HyperLogLog++ sketch."""
+    """Different non-null users and all ratings per titled (window, film), in one pass.
+
+    ``exact`` counts users exactly; otherwise a HyperLogLog++ sketch at
+    ``rsd`` is merged across tasks (about 3 KB of registers per group).
+    """
     users = F.count_distinct("user_id") if exact else F.approx_count_distinct("user_id", rsd)
     name = "users" if exact else "users_estimate"
     agg = (usable(ratings).select(window_start("date", days).alias("window_start"), "film_id", "user_id")
-           .groupBy("window_start", "film_id").agg(users.cast("bigint").alias(name)))
-    return (scores.select("window_start", "film_id", F.col("scores_count").alias("ratings"))
-            .join(agg, ["window_start", "film_id"], "inner")
-            .select("window_start", "film_id", name, "ratings"))
+           .groupBy("window_start", "film_id")
+           .agg(users.cast("bigint").alias(name), F.count(F.lit(1)).alias("ratings")))
+    return agg.join(titles.select("film_id"), "film_id", "left_semi").select("window_start", "film_id", name, "ratings")
 
 
 def top_per_window(scores: DataFrame, k: int = 10) -> DataFrame:

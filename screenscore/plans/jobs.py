@@ -239,16 +239,14 @@ def rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_users_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact different users per titled film and window."""
-    r = inputs.ratings(spark, data_dir)
-    sc = scores.window_scores(r, inputs.title_table(spark, data_dir), WINDOW_DAYS)
-    return film_stats.distinct_users(r, sc, WINDOW_DAYS, exact=True)
+    return film_stats.distinct_users(inputs.ratings(spark, data_dir), inputs.title_table(spark, data_dir),
+                                     WINDOW_DAYS, exact=True)
 
 
 def distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-estimated different users per titled film and window."""
-    r = inputs.ratings(spark, data_dir)
-    sc = scores.window_scores(r, inputs.title_table(spark, data_dir), WINDOW_DAYS)
-    return film_stats.distinct_users(r, sc, WINDOW_DAYS, exact=False)
+    return film_stats.distinct_users(inputs.ratings(spark, data_dir), inputs.title_table(spark, data_dir),
+                                     WINDOW_DAYS, exact=False)
 
 
 def top_films_per_window(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
