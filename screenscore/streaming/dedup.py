@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.parse import parse_payload
+from .common import start
 
 TUPLE = ("date", "film_id", "user_id", "rate")
 
@@ -26,7 +27,7 @@ def distinct_ratings(messages: DataFrame, watermark_delay: str = "3 days") -> Da
 
 
 def start_distinct(messages: DataFrame, checkpoint: str, path: str, available_now: bool = False,
-                   trigger_interval: str = "30 seconds") -> StreamingQuery:
+                   trigger_interval: str = "30 seconds", state_partitions: int | None = None) -> StreamingQuery:
     """Append passed tuples to a Parquet folder, one partition per micro-batch (idempotent)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
@@ -36,4 +37,4 @@ def start_distinct(messages: DataFrame, checkpoint: str, path: str, available_no
     w = (distinct_ratings(messages).writeStream.outputMode("append")
          .option("checkpointLocation", checkpoint).foreachBatch(write))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
-    return w.start()
+    return start(w, messages.sparkSession, state_partitions)
