@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .joins import dimension
 
-OFFSET_BLOCK = 1 << 20
+OFFSET_BLOCK = 1 << 16
 PARTITION_COLS = ("topic", "partition")
 
 
