@@ -46,16 +46,3 @@ def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     rejected = tagged.where(F.col("reason").isNotNull())
     return valid, rejected
-
-
-def to_stored_types(df: DataFrame) -> DataFrame:
-    """Cast result rows to the stored types: film_id as decimal text, int measures.
-
-    Apply only to rows that passed :func:`split_valid`, so the casts are exact.
-    """
-    return df.select(
-        F.col("window_start").cast("bigint").alias("window_start"),
-        F.col("film_id").cast("string").alias("film_id"),
-        F.col("title").cast("string").alias("title"),
-        *[F.col(m).cast("int").alias(m) for m in MEASURES],
-    )

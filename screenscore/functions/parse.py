@@ -22,9 +22,6 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 # Accepted integers: an optional minus sign and ASCII digits.
 INT_PATTERN = r"^-?[0-9]+\z"
 
-RATING_FIELDS = ("date", "film_id", "user_id", "rate")
-RATING_DDL = "date TIMESTAMP, film_id INT, user_id INT, rate INT"
-
 
 def _digits(field: Column, pos: int, n: int) -> Column:
     return F.substring(field, pos, n).try_cast("int")

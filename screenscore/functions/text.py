@@ -32,11 +32,6 @@ def strip_one_cr(text: Column | str) -> Column:
     return F.when(t.endswith("\r"), F.substring(t, F.lit(1), F.length(t) - F.lit(1))).otherwise(t)
 
 
-def first_line(text: Column | str) -> Column:
-    """The text before the first newline (the whole text when there is none)."""
-    return F.substring_index(col_of(text), "\n", 1)
-
-
 def decode_latin1(value: Column | str) -> Column:
     """Binary line decoded as ISO-8859-1; every byte maps to one character."""
     return F.decode(col_of(value), "ISO-8859-1")

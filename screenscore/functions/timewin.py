@@ -31,7 +31,3 @@ def window_start(ts: Column | str, days: int = 30) -> Column:
     length = window_seconds(days)
     s = epoch_seconds(ts)
     return s - F.pmod(s, F.lit(length))
-
-
-def window_start_of_seconds(s: Column, length_seconds: int) -> Column:
-    return s - F.pmod(s, F.lit(length_seconds))

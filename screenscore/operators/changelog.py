@@ -37,3 +37,11 @@ def rejects(changelog: DataFrame) -> DataFrame:
     return (rows.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
             .select("batch_id", "reason", "window_start", "film_id", "title", "scores_sum",
                     "scores_count", "unique_scores_count"))
+
+
+def write_checked(changelog: DataFrame, path: str) -> tuple[str, str]:
+    """Write distinct changelog rows apart by outcome: ``status=valid`` and ``status=reject`` (with reason)."""
+    rows = changelog.select(*CHANGELOG_COLUMNS).distinct().withColumn("reason", reject_reason())
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("reject"))
+    rows.withColumn("status", status).write.partitionBy("status").parquet(path)
+    return f"{path}/status=valid", f"{path}/status=reject"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import decode_utf8
 from ..operators.joins import dimension
 from ..sources import archive, titles, topic
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from .scratch import run_dir
 
 
@@ -47,7 +47,9 @@ def spread(df: DataFrame, name: str = "input") -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "rating_messages"), "rating_messages")
+    """Recorded topic records, read with the declared record schema."""
+    records = spark.read.schema(topic.TOPIC_RECORD_DDL).parquet(table_path(data_dir, "rating_messages"))
+    return spread(records, "rating_messages")
 
 
 def ratings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -79,10 +81,3 @@ def stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_changelog")
-
-
-def broker_time_range(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    """(smallest, largest) message timestamp in epoch microseconds: one small aggregate."""
-    row = messages(spark, data_dir).agg(F.min(F.unix_micros("timestamp")).alias("lo"),
-                                        F.max(F.unix_micros("timestamp")).alias("hi")).first()
-    return int(row["lo"]), int(row["hi"])

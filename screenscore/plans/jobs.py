@@ -157,8 +157,13 @@ def sliding_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- message quality ------------------------------------------------------
 
 def bad_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that are not one clean rating line, with the first failing check."""
-    return quality.quarantine(inputs.messages(spark, data_dir))
+    """Messages that are not one clean rating line, with the first failing check.
+
+    Clean and quarantined messages are written apart in one pass; the
+    quarantine is read back.
+    """
+    _, bad = quality.write_split(inputs.messages(spark, data_dir), run_dir(spark, "quarantine"))
+    return spark.read.parquet(bad).select("partition", "offset", "reason", "raw")
 
 
 def film_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,8 +351,13 @@ def changelog_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changelog rows that break the result table's constraints, with the reason."""
-    return clog.rejects(inputs.changelog(spark, data_dir))
+    """Changelog rows that break the result table's constraints, with the reason.
+
+    Valid and rejected rows are written apart; the reject output is read back.
+    """
+    _, bad = clog.write_checked(inputs.changelog(spark, data_dir), run_dir(spark, "checked-changelog"))
+    return spark.read.parquet(bad).select("batch_id", "reason", "window_start", "film_id", "title", "scores_sum",
+                                          "scores_count", "unique_scores_count")
 
 
 def _keyed_table(spark: SparkSession, name: str) -> KeyedTable:
