@@ -182,3 +182,111 @@ SELECT CAST(row_number() OVER (ORDER BY window_start DESC, CAST(film_id AS BIGIN
        || chr(9) || ' ' || unique_scores_count AS line
 FROM t
 """
+
+
+# Title file rules: Latin-1 text rebuilt from DuckDB's \xNN escapes, one CR removed, split at the
+# first two commas, CSV quotes removed, one row per id (smallest title, non-null first, then line).
+TITLE_CTES = r"""
+title_raw AS (
+  SELECT line_no, string_split(CAST(line AS VARCHAR), '\x') AS parts FROM title_lines
+), title_text AS (
+  SELECT line_no, parts[1] || array_to_string(list_transform(parts[2:],
+           lambda p: chr(CAST(('0x' || p[1:2]) AS INTEGER)) || p[3:]), '') AS t0
+  FROM title_raw
+), title_line AS (
+  SELECT line_no, CASE WHEN ends_with(t0, chr(13)) THEN left(t0, length(t0) - 1) ELSE t0 END AS t FROM title_text
+), title_cut AS (
+  SELECT line_no, t, strpos(t, ',') AS p1 FROM title_line
+), title_fields AS (
+  SELECT line_no,
+         CASE WHEN p1 = 0 THEN t ELSE left(t, p1 - 1) END AS raw_id,
+         CASE WHEN p1 = 0 THEN NULL ELSE substr(t, p1 + 1) END AS rest
+  FROM title_cut
+), title_parts AS (
+  SELECT line_no, raw_id,
+         CASE WHEN rest IS NULL THEN NULL WHEN strpos(rest, ',') = 0 THEN rest
+              ELSE left(rest, strpos(rest, ',') - 1) END AS raw_year,
+         CASE WHEN rest IS NULL OR strpos(rest, ',') = 0 THEN NULL ELSE substr(rest, strpos(rest, ',') + 1) END AS raw_title
+  FROM title_fields
+), title_typed AS (
+  SELECT line_no,
+         CASE WHEN regexp_full_match(raw_id, '[0-9]+') THEN TRY_CAST(raw_id AS INTEGER) END AS film_id,
+         CASE WHEN regexp_full_match(raw_year, '[0-9]+') THEN TRY_CAST(raw_year AS INTEGER) END AS release_year,
+         NULLIF(CASE WHEN length(raw_title) >= 2 AND starts_with(raw_title, '"') AND ends_with(raw_title, '"')
+                     THEN replace(substr(raw_title, 2, length(raw_title) - 2), '""', '"') ELSE raw_title END, '') AS title
+  FROM title_parts
+), titles AS (
+  SELECT film_id, release_year, title FROM (
+    SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY title IS NULL, title, line_no) AS rn
+    FROM title_typed WHERE film_id IS NOT NULL) WHERE rn = 1
+)
+"""
+
+# One typed title row per film id.
+LOAD_TITLES = "WITH " + TITLE_CTES + "SELECT film_id, release_year, title FROM titles"
+
+# Films whose title the result table refuses.
+TITLE_REJECTS = "WITH " + TITLE_CTES + """
+SELECT film_id, CASE WHEN title IS NULL THEN 'missing' ELSE 'too_long' END AS reason,
+       CAST(length(title) AS INTEGER) AS length
+FROM titles WHERE title IS NULL OR length(title) > 128
+"""
+
+# Window scores of titled films (the flagship result).
+WINDOW_SCORES = RATINGS_CTE + ", " + TITLE_CTES + """
+SELECT window_start, u.film_id, t.title, CAST(sum(rate) AS BIGINT) AS scores_sum, count(*) AS scores_count,
+       count(DISTINCT rate) AS unique_scores_count
+FROM usable u JOIN titles t ON u.film_id = t.film_id GROUP BY window_start, u.film_id, t.title
+"""
+
+_SCORES = RATINGS_CTE + ", " + TITLE_CTES + """, scores AS (
+  SELECT window_start, u.film_id, t.title, CAST(sum(rate) AS BIGINT) AS scores_sum, count(*) AS scores_count,
+         count(DISTINCT rate) AS unique_scores_count
+  FROM usable u JOIN titles t ON u.film_id = t.film_id GROUP BY window_start, u.film_id, t.title
+)
+"""
+
+# Aggregates the inner title join drops.
+ORPHAN_FILM_SCORES = RATINGS_CTE + ", " + TITLE_CTES + """
+SELECT window_start, film_id, CAST(sum(rate) AS BIGINT) AS scores_sum, count(*) AS scores_count,
+       count(DISTINCT rate) AS unique_scores_count
+FROM usable WHERE film_id NOT IN (SELECT film_id FROM titles) GROUP BY window_start, film_id
+"""
+
+# The 60 newest result rows.
+LATEST_WINDOW_SCORES = _SCORES + """
+SELECT CAST(row_number() OVER (ORDER BY window_start DESC, film_id) AS INTEGER) AS rank, *
+FROM (SELECT * FROM scores ORDER BY window_start DESC, film_id LIMIT 60)
+"""
+
+# Ten most-rated titled films per window.
+TOP_FILMS_PER_WINDOW = _SCORES + """
+SELECT window_start, CAST(rank AS INTEGER) AS rank, film_id, title, scores_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY scores_count DESC, film_id) AS rank FROM scores)
+WHERE rank <= 10
+"""
+
+# Totals per window.
+WINDOW_TOTALS = _SCORES + """
+SELECT window_start, count(*) AS films, CAST(sum(scores_count) AS BIGINT) AS ratings,
+       CAST(sum(scores_sum) AS BIGINT) AS rate_sum, max(scores_count) AS max_film_count
+FROM scores GROUP BY window_start
+"""
+
+# Exact users per titled film and window.
+DISTINCT_USERS_EXACT = RATINGS_CTE + ", " + TITLE_CTES + """
+SELECT window_start, film_id, count(DISTINCT user_id) AS users, count(*) AS ratings
+FROM usable WHERE film_id IN (SELECT film_id FROM titles) GROUP BY window_start, film_id
+"""
+
+# Titled films without any usable rating.
+UNRATED_FILMS = RATINGS_CTE + ", " + TITLE_CTES + """
+SELECT film_id, release_year, title FROM titles WHERE film_id NOT IN (SELECT film_id FROM usable)
+"""
+
+# First and last dates and lifetime counts of titled films.
+FILM_RATING_SPAN = RATINGS_CTE + ", " + TITLE_CTES + """
+SELECT u.film_id, t.title, to_timestamp(min(secs)) AS first_date, to_timestamp(max(secs)) AS last_date,
+       count(*) AS ratings, CAST(sum(rate) AS BIGINT) AS rate_sum
+FROM usable u JOIN titles t ON u.film_id = t.film_id GROUP BY u.film_id, t.title
+"""

@@ -24,6 +24,16 @@ CASES = [
     ("partition_offset_gaps", oracles.PARTITION_OFFSET_GAPS),
     ("duplicate_messages", oracles.DUPLICATE_MESSAGES),
     ("partition_throughput", oracles.PARTITION_THROUGHPUT),
+    ("load_titles", oracles.LOAD_TITLES),
+    ("title_rejects", oracles.TITLE_REJECTS),
+    ("window_scores", oracles.WINDOW_SCORES),
+    ("orphan_film_scores", oracles.ORPHAN_FILM_SCORES),
+    ("latest_window_scores", oracles.LATEST_WINDOW_SCORES),
+    ("top_films_per_window", oracles.TOP_FILMS_PER_WINDOW),
+    ("window_totals", oracles.WINDOW_TOTALS),
+    ("distinct_users_exact", oracles.DISTINCT_USERS_EXACT),
+    ("unrated_films", oracles.UNRATED_FILMS),
+    ("film_rating_span", oracles.FILM_RATING_SPAN),
     ("stored_scores_scan", oracles.STORED_SCORES_SCAN),
     ("score_history", oracles.SCORE_HISTORY),
     ("changelog_compaction", oracles.CHANGELOG_COMPACTION),
