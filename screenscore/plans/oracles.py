@@ -290,3 +290,6 @@ SELECT u.film_id, t.title, to_timestamp(min(secs)) AS first_date, to_timestamp(m
        count(*) AS ratings, CAST(sum(rate) AS BIGINT) AS rate_sum
 FROM usable u JOIN titles t ON u.film_id = t.film_id GROUP BY u.film_id, t.title
 """
+
+# Window scores with 7-day windows: the flagship statement with the window length 604800 s.
+WINDOW_SCORES_DAYS = WINDOW_SCORES.replace("2592000", "604800")

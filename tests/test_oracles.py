@@ -27,6 +27,7 @@ CASES = [
     ("load_titles", oracles.LOAD_TITLES),
     ("title_rejects", oracles.TITLE_REJECTS),
     ("window_scores", oracles.WINDOW_SCORES),
+    ("window_scores_days", oracles.WINDOW_SCORES_DAYS),
     ("orphan_film_scores", oracles.ORPHAN_FILM_SCORES),
     ("latest_window_scores", oracles.LATEST_WINDOW_SCORES),
     ("top_films_per_window", oracles.TOP_FILMS_PER_WINDOW),
