@@ -293,3 +293,39 @@ FROM usable u JOIN titles t ON u.film_id = t.film_id GROUP BY u.film_id, t.title
 
 # Window scores with 7-day windows: the flagship statement with the window length 604800 s.
 WINDOW_SCORES_DAYS = WINDOW_SCORES.replace("2592000", "604800")
+
+# Parsed ratings of both sources, archive lines cleaned exactly as payloads.
+BOTH_SOURCES_CTE = RATINGS_CTE + r""", arch_line AS (
+  SELECT split_part(line, chr(10), 1) AS l FROM rating_lines
+), arch_fields AS (
+  SELECT string_split(CASE WHEN ends_with(l, chr(13)) THEN left(l, length(l) - 1) ELSE l END, ',') AS f
+  FROM arch_line
+), arch_typed AS (
+  SELECT CASE WHEN regexp_full_match(f[1], '\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+              THEN CAST(epoch(COALESCE(try_strptime(f[1], '%Y-%m-%d %H:%M:%S'), try_strptime(f[1], '%Y-%m-%d')))
+                   AS BIGINT) END AS secs,
+         CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS film_id,
+         CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS rate
+  FROM arch_fields
+), arch_usable AS (
+  SELECT secs - (secs % 2592000 + 2592000) % 2592000 AS window_start, film_id, rate
+  FROM arch_typed WHERE secs IS NOT NULL AND film_id IS NOT NULL
+), """ + TITLE_CTES
+
+# Archive backfill: titled window scores of the archive that the stored table accepts.
+ARCHIVE_SCORES_BACKFILL = BOTH_SOURCES_CTE + """
+SELECT * FROM (
+  SELECT window_start, a.film_id, t.title, CAST(sum(rate) AS BIGINT) AS scores_sum, count(*) AS scores_count,
+         count(DISTINCT rate) AS unique_scores_count
+  FROM arch_usable a JOIN titles t ON a.film_id = t.film_id GROUP BY window_start, a.film_id, t.title)
+WHERE title IS NOT NULL AND length(title) <= 128 AND scores_sum BETWEEN -2147483648 AND 2147483647
+  AND scores_count <= 2147483647
+"""
+
+# Window scores over the archive and the topic together.
+COMBINED_SOURCE_SCORES = BOTH_SOURCES_CTE + """
+SELECT window_start, b.film_id, t.title, CAST(sum(rate) AS BIGINT) AS scores_sum, count(*) AS scores_count,
+       count(DISTINCT rate) AS unique_scores_count
+FROM (SELECT window_start, film_id, rate FROM usable UNION ALL SELECT window_start, film_id, rate FROM arch_usable) b
+JOIN titles t ON b.film_id = t.film_id GROUP BY window_start, b.film_id, t.title
+"""

@@ -28,6 +28,8 @@ CASES = [
     ("title_rejects", oracles.TITLE_REJECTS),
     ("window_scores", oracles.WINDOW_SCORES),
     ("window_scores_days", oracles.WINDOW_SCORES_DAYS),
+    ("archive_scores_backfill", oracles.ARCHIVE_SCORES_BACKFILL),
+    ("combined_source_scores", oracles.COMBINED_SOURCE_SCORES),
     ("orphan_film_scores", oracles.ORPHAN_FILM_SCORES),
     ("latest_window_scores", oracles.LATEST_WINDOW_SCORES),
     ("top_films_per_window", oracles.TOP_FILMS_PER_WINDOW),
