@@ -329,3 +329,84 @@ SELECT window_start, b.film_id, t.title, CAST(sum(rate) AS BIGINT) AS scores_sum
 FROM (SELECT window_start, film_id, rate FROM usable UNION ALL SELECT window_start, film_id, rate FROM arch_usable) b
 JOIN titles t ON b.film_id = t.film_id GROUP BY window_start, b.film_id, t.title
 """
+
+# Every message typed as a rating.
+PARSE_RATING_MESSAGES = RATINGS_CTE + """
+SELECT partition, "offset", to_timestamp(secs) AS date, film_id, user_id, rate FROM ratings
+"""
+
+# Mean in-scale rate per titled film and window.
+FILM_MEAN_RATING = RATINGS_CTE + ", " + TITLE_CTES + """
+SELECT window_start, film_id, count(*) AS rated, avg(rate) AS mean_rate
+FROM usable WHERE rate BETWEEN 1 AND 5 AND film_id IN (SELECT film_id FROM titles)
+GROUP BY window_start, film_id
+"""
+
+# Usable ratings of films without a title row.
+ORPHAN_FILM_RATINGS = RATINGS_CTE + ", " + TITLE_CTES + """
+SELECT film_id, count(*) AS ratings, to_timestamp(min(secs)) AS first_date, to_timestamp(max(secs)) AS last_date
+FROM usable WHERE film_id NOT IN (SELECT film_id FROM titles) GROUP BY film_id
+"""
+
+# Ratings per release year and window.
+RELEASE_YEAR_SCORES = RATINGS_CTE + ", " + TITLE_CTES + """
+SELECT window_start, t.release_year, count(*) AS ratings, CAST(sum(rate) AS BIGINT) AS rate_sum,
+       count(DISTINCT u.film_id) AS films
+FROM usable u JOIN titles t ON u.film_id = t.film_id GROUP BY window_start, t.release_year
+"""
+
+# Running count and rate sum per film across its windows.
+FILM_CUMULATIVE_SCORES = _SCORES + """
+SELECT window_start, film_id,
+       CAST(sum(scores_count) OVER w AS BIGINT) AS cum_count, CAST(sum(scores_sum) OVER w AS BIGINT) AS cum_sum
+FROM scores WINDOW w AS (PARTITION BY film_id ORDER BY window_start
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+# Growth against the window one length earlier.
+TRENDING_FILMS = _SCORES + """
+SELECT s.window_start, s.film_id, s.scores_count, COALESCE(p.scores_count, 0) AS prev_count,
+       s.scores_count - COALESCE(p.scores_count, 0) AS growth
+FROM scores s LEFT JOIN scores p ON p.film_id = s.film_id AND p.window_start = s.window_start - 2592000
+WHERE s.scores_count - COALESCE(p.scores_count, 0) > 0 AND s.scores_count >= 20
+"""
+
+# Mean of rate minus film mean per user with at least five in-scale ratings.
+USER_RATING_BIAS = RATINGS_CTE + """, scale AS (
+  SELECT user_id, film_id, rate FROM usable WHERE user_id IS NOT NULL AND rate BETWEEN 1 AND 5
+), film_mean AS (SELECT film_id, avg(rate) AS m FROM scale GROUP BY film_id)
+SELECT user_id, count(*) AS ratings, avg(rate - m) AS bias
+FROM scale JOIN film_mean USING (film_id) GROUP BY user_id HAVING count(*) >= 5
+"""
+
+# Latest rating of each user and film.
+LATEST_USER_FILM_RATING = RATINGS_CTE + """
+SELECT user_id, film_id, to_timestamp(secs) AS date, rate, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, film_id
+                               ORDER BY secs DESC, "timestamp" DESC, partition DESC, "offset" DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id, film_id) AS versions
+  FROM usable WHERE user_id IS NOT NULL) WHERE rn = 1
+"""
+
+# The twenty films with most usable ratings and their share.
+FILM_RATING_SHARE = RATINGS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY ratings DESC, film_id) AS INTEGER) AS rank, film_id, ratings,
+       ratings / (SELECT count(*) FROM usable) AS share
+FROM (SELECT film_id, count(*) AS ratings FROM usable GROUP BY film_id ORDER BY ratings DESC, film_id LIMIT 20)
+"""
+
+# Scores of a job subscribed at the broker-time midpoint, starting at the latest offsets then.
+SCORES_SINCE_START = RATINGS_CTE + ", " + TITLE_CTES + """, mid AS (
+  SELECT min(epoch_us("timestamp")) + max(epoch_us("timestamp")) AS m2 FROM rating_messages
+), starts AS (
+  SELECT topic, partition, max("offset") AS s FROM rating_messages, mid
+  WHERE epoch_us("timestamp") * 2 < m2 GROUP BY topic, partition
+), seen AS (
+  SELECT r.partition, r."offset" FROM rating_messages r LEFT JOIN starts s USING (topic, partition)
+  WHERE s.s IS NULL OR r."offset" > s.s
+)
+SELECT window_start, u.film_id, t.title, CAST(sum(rate) AS BIGINT) AS scores_sum, count(*) AS scores_count,
+       count(DISTINCT rate) AS unique_scores_count
+FROM usable u JOIN seen USING (partition, "offset") JOIN titles t ON u.film_id = t.film_id
+GROUP BY window_start, u.film_id, t.title
+"""

@@ -37,6 +37,16 @@ CASES = [
     ("distinct_users_exact", oracles.DISTINCT_USERS_EXACT),
     ("unrated_films", oracles.UNRATED_FILMS),
     ("film_rating_span", oracles.FILM_RATING_SPAN),
+    ("parse_rating_messages", oracles.PARSE_RATING_MESSAGES),
+    ("film_mean_rating", oracles.FILM_MEAN_RATING),
+    ("orphan_film_ratings", oracles.ORPHAN_FILM_RATINGS),
+    ("release_year_scores", oracles.RELEASE_YEAR_SCORES),
+    ("film_cumulative_scores", oracles.FILM_CUMULATIVE_SCORES),
+    ("trending_films", oracles.TRENDING_FILMS),
+    ("user_rating_bias", oracles.USER_RATING_BIAS),
+    ("latest_user_film_rating", oracles.LATEST_USER_FILM_RATING),
+    ("film_rating_share", oracles.FILM_RATING_SHARE),
+    ("scores_since_start", oracles.SCORES_SINCE_START),
     ("stored_scores_scan", oracles.STORED_SCORES_SCAN),
     ("score_history", oracles.SCORE_HISTORY),
     ("changelog_compaction", oracles.CHANGELOG_COMPACTION),
