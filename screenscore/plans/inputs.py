@@ -8,7 +8,6 @@ archive files line by line, ``title_lines`` the raw title file and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.text import decode_utf8
 from ..operators.joins import dimension

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import parse_archive_line
-from ..functions.timewin import window_seconds
 from ..operators import changelog as clog
 from ..operators import film_stats, microbatch, offsets, quality, recommend, scores, store, user_stats
 from ..operators.joins import dimension
