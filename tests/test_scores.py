@@ -60,3 +60,26 @@ def test_combined_sources_add_up(spark, small_dir):
     for k, v in comb.items():
         parts = [x for x in (topic.get(k), arch.get(k)) if x]
         assert v[2] >= sum(p[2] for p in parts)
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, small_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    def snapshot(name):
+        df = getattr(jobs, name)(spark, small_dir)
+        cols = [F.unix_micros(c.name).alias(c.name) if isinstance(c.dataType, TimestampType) else F.col(c.name)
+                for c in df.schema.fields]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    names = ["window_scores", "daily_rating_counts", "parse_error_summary", "partition_throughput",
+             "watermark_progress", "user_rating_sessions", "report_lines", "parse_rating_messages"]
+    before = {n: snapshot(n) for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = {n: snapshot(n) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for n in names:
+        assert after[n] == before[n], n
