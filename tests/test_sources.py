@@ -41,3 +41,26 @@ def test_archive_folder_reads_numbered_lines(spark):
     published = archive.publishable_messages(numbered).collect()
     assert sorted(bytes(r.value) for r in published) == sorted(
         [b"2004-01-10,1,100,5", b"2004-01-11,1,101,4", b"2004-01-12,2,100,3", b"2004-01-12,2,100,3"])
+
+
+def test_backfill_from_files(spark):
+    from screenscore.plans.backfill import backfill_archive
+    root = tempfile.mkdtemp(prefix="backfill-")
+    folder = os.path.join(root, "archive")
+    os.makedirs(folder)
+    # Made-up archive and title files.
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write(b"date,film_id,user_id,rate\r\n2004-01-10,1,100,5\r\n2004-01-11,1,101,4\r\n2004-01-11,4,101,4\r\n")
+    with open(os.path.join(folder, "a (1).csv"), "wb") as f:
+        f.write(b"2004-01-10,1,100,5\n2004-02-02,2,100,\n")
+    title_file = os.path.join(root, "titles.csv")
+    with open(title_file, "wb") as f:
+        f.write("1,2003,Amber Harbor\n2,NULL,Salt, Smoke and Rain\n4,2001,\n".encode("latin-1"))
+    table_path = os.path.join(root, "table")
+    got = sorted(map(tuple, backfill_archive(spark, folder, title_file, table_path).collect()))
+    assert got == [(1073088000, "1", "Amber Harbor", 14, 3, 2)]
+    again = sorted(map(tuple, backfill_archive(spark, folder, title_file, table_path).collect()))
+    assert again == got
+    from screenscore.sources.keyed_table import KeyedTable
+    reasons = sorted((r.film_id, r.reason) for r in KeyedTable(spark, table_path).rejects().collect())
+    assert reasons == [(2, "measure_missing"), (4, "title_missing")]
