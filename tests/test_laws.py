@@ -71,3 +71,11 @@ def test_dedup_and_late_start_never_add_ratings(spark, small_dir):
     for name in ("dedup_window_scores", "scores_since_start"):
         part = _keyed(getattr(jobs, name)(spark, small_dir), ("scores_count",))
         assert all(k in full and v[0] <= full[k][0] for k, v in part.items()), name
+
+
+def test_scan_lower_bound_keeps_later_windows(spark, small_dir):
+    rows = jobs.stored_scores_scan(spark, small_dir).collect()
+    starts = sorted({r.window_start for r in rows})
+    cut = starts[len(starts) // 2]
+    part = jobs.stored_scores_scan(spark, small_dir, from_start=cut).collect()
+    assert sorted(map(tuple, part)) == sorted(tuple(r) for r in rows if r.window_start >= cut)
