@@ -410,3 +410,16 @@ SELECT window_start, u.film_id, t.title, CAST(sum(rate) AS BIGINT) AS scores_sum
 FROM usable u JOIN seen USING (partition, "offset") JOIN titles t ON u.film_id = t.film_id
 GROUP BY window_start, u.film_id, t.title
 """
+
+# Scores over 30-day windows starting every 7 days: each rating joins every window holding it.
+SLIDING_WINDOW_SCORES = RATINGS_CTE + ", " + TITLE_CTES + """, placed AS (
+  SELECT film_id, rate, secs, secs - (secs % 604800 + 604800) % 604800 AS last_start FROM usable
+), expanded AS (
+  SELECT film_id, rate, w AS window_start
+  FROM placed, unnest(range(last_start - 4 * 604800, last_start + 1, 604800)) AS t(w)
+  WHERE w > secs - 2592000
+)
+SELECT window_start, e.film_id, t.title, CAST(sum(rate) AS BIGINT) AS scores_sum, count(*) AS scores_count,
+       count(DISTINCT rate) AS unique_scores_count
+FROM expanded e JOIN titles t ON e.film_id = t.film_id GROUP BY window_start, e.film_id, t.title
+"""
