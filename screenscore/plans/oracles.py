@@ -423,3 +423,19 @@ SELECT window_start, e.film_id, t.title, CAST(sum(rate) AS BIGINT) AS scores_sum
        count(DISTINCT rate) AS unique_scores_count
 FROM expanded e JOIN titles t ON e.film_id = t.film_id GROUP BY window_start, e.film_id, t.title
 """
+
+# Sessions of each user's ratings split by gaps of more than 3 days (gaps and islands).
+USER_RATING_SESSIONS = RATINGS_CTE + """, u AS (
+  SELECT user_id, film_id, secs FROM usable WHERE user_id IS NOT NULL
+), o AS (
+  SELECT *, CASE WHEN lag(secs) OVER w IS NULL OR secs - lag(secs) OVER w > 259200 THEN 1 ELSE 0 END AS opens
+  FROM u WINDOW w AS (PARTITION BY user_id ORDER BY secs)
+), s AS (
+  SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY secs ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS sid
+  FROM o
+)
+SELECT user_id, to_timestamp(min(secs)) AS session_start, to_timestamp(max(secs) + 259200) AS session_end,
+       count(*) AS ratings, count(DISTINCT film_id) AS films
+FROM s GROUP BY user_id, sid
+"""

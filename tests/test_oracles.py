@@ -29,6 +29,7 @@ CASES = [
     ("window_scores", oracles.WINDOW_SCORES),
     ("window_scores_days", oracles.WINDOW_SCORES_DAYS),
     ("sliding_window_scores", oracles.SLIDING_WINDOW_SCORES),
+    ("user_rating_sessions", oracles.USER_RATING_SESSIONS),
     ("archive_scores_backfill", oracles.ARCHIVE_SCORES_BACKFILL),
     ("combined_source_scores", oracles.COMBINED_SOURCE_SCORES),
     ("orphan_film_scores", oracles.ORPHAN_FILM_SCORES),
