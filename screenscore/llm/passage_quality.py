@@ -101,8 +101,9 @@ def _gradients(p: dict[str, np.ndarray], f: dict[str, np.ndarray], firsts: np.nd
             "encode": f["x"].T @ to_hidden, "encode_bias": to_hidden.sum(axis=0)}
 
 
-def fit(examples: list[tuple[str, int]], width: int = 16, steps: int = 400, rate: float = 0.02) -> AttentionModel:
-    """Fit on (text, label) pairs with Adam; without examples of both labels every score is 0.5."""
+def fit(examples: list[tuple[str, int]], width: int = 16, steps: int = 500, batch: int = 128,
+        rate: float = 0.01) -> AttentionModel:
+    """Fit on (text, label) pairs with Adam, ``batch`` texts a step; without examples of both labels every score is 0.5."""
     random = np.random.default_rng(3)
     shapes = {"encode": (FEATURES, width), "encode_bias": width, "value": (width, width), "gate": (width, width),
               "attend": width, "out": width, "out_bias": ()}
@@ -112,12 +113,15 @@ def fit(examples: list[tuple[str, int]], width: int = 16, steps: int = 400, rate
     if len(set(labels)) < 2:
         return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), parts)
     bags = [passages(t) for t, _ in examples]
-    rows, firsts = np.concatenate(bags), np.cumsum([0, *map(len, bags[:-1])])
+    rows = np.concatenate(bags)
     model = AttentionModel(rows.mean(axis=0), rows.std(axis=0) + 0.01, parts)
     parts["out"] = random.normal(0, 0.3, width)
     slow, fast = ({k: np.zeros_like(v) for k, v in parts.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        for k, g in _gradients(parts, model.forward(rows, firsts), firsts, labels).items():
+        picked = random.integers(0, len(bags), batch)
+        firsts = np.cumsum([0, *[len(bags[i]) for i in picked[:-1]]])
+        layers = model.forward(np.concatenate([bags[i] for i in picked]), firsts)
+        for k, g in _gradients(parts, layers, firsts, labels[picked]).items():
             g = g + 1e-4 * parts[k]
             slow[k] = 0.9 * slow[k] + 0.1 * g
             fast[k] = 0.99 * fast[k] + 0.01 * g * g

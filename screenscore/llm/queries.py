@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language_kernel, passage_quality
+from . import language_kernel, passage_quality, rule_votes, toxic_spans
 from .samples import in_fold
+from .stored import stored
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged(passage_quality.score_quality(documents, model), held_out)
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and toxic spans of every document, learned from two thirds of the labelled ones."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = in_fold("doc_id", 3, 1)
+    model = toxic_spans.learn_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return _judged(toxic_spans.tag_documents(documents, model), held_out)
+
+
+def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document, whether it fails two fixed limits, and whether the rules keep it."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = rule_votes.judge(stored(rule_votes.measure_documents(documents), "measures"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
 def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
     """Scores with the fold of each row and the decision at 0.7."""
     rest = [c for c in scores.columns if c not in ("doc_id", "score")]

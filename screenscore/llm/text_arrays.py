@@ -10,14 +10,14 @@ from __future__ import annotations
 import numpy as np
 
 
-def _byte_set(members) -> np.ndarray:
+def byte_set(members) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
     table[list(members)] = True
     return table
 
 
-WHITESPACE = _byte_set([32, *range(9, 14)])
-NON_LETTERS = _byte_set(b for b in range(128) if not chr(b).isalnum())
+WHITESPACE = byte_set([32, *range(9, 14)])
+NON_LETTERS = byte_set(b for b in range(128) if not chr(b).isalnum())
 
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C13
