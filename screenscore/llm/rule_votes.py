@@ -1,6 +1,6 @@
 """Quality filtering by weak supervision.
 
-Nine rules look at simple measures of a text.  Each votes good, bad or abstains.
+Eight rules look at simple measures of a text.  Each votes good, bad or abstains.
 How far each rule can be trusted is not set by hand: expectation-maximisation
 estimates it from how the rules agree over all texts.  A text is kept by the
 posterior probability that it is good, so one mistaken rule does not remove it.
@@ -57,70 +57,63 @@ def measure(text: str | None) -> tuple[int, ...]:
             len(np.unique(words)), int((data == 33).sum()), int(_ENDINGS[data[ends - 1]].sum()))
 
 
-def _vote(value: Column, good: Column, bad: Column) -> Column:
-    return F.when(F.col("n_words") == 0, 0).when(good, 1).when(bad, -1).otherwise(0)
-
-
-def _between(value: Column, low: float, high: float) -> Column:
-    return (value >= low) & (value <= high)
-
-
 def votes() -> dict[str, Column]:
-    """The rules, as columns over the measures: 1 good, -1 bad, 0 abstains."""
+    """The rules, as columns over the measures: 1 good, -1 bad, 0 abstains.
+
+    The lack of one defect does not make a text good, so a rule that looks for
+    a defect only votes bad.  ``prose`` votes good for texts built like running sentences.
+    """
     words = F.greatest(F.col("n_words"), F.lit(1))
-    chars = F.greatest(F.col("word_chars"), F.lit(1))
-    length, symbols = F.col("word_chars") / words, F.col("n_symbols") / words
-    repeats, capitals = F.col("n_repeat_words") / words, F.col("n_upper") / chars
-    variety, shouts, stops = F.col("n_distinct") / F.sqrt(words), F.col("n_shouts") / words, F.col("n_stops") / words
-    return {
-        "word_length": _vote(length, _between(length, 3, 8), ~_between(length, 2, 12)),
-        "symbols": _vote(symbols, symbols < 0.02, symbols > 0.1),
-        "repeated_lines": _vote(repeats, F.col("n_dup_lines") == 0, F.col("n_dup_lines") * 10 > words / 5),
-        "repeated_runs": _vote(repeats, repeats < 0.05, repeats > 0.2),
-        "capitals": _vote(capitals, capitals < 0.12, capitals > 0.3),
-        "variety": _vote(variety, variety > 4, variety < 2),
-        "shouts": _vote(shouts, shouts < 0.05, shouts > 0.2),
-        "sentences": _vote(stops, _between(stops, 0.03, 0.35), ~_between(stops, 0.005, 0.6)),
-        "size": _vote(words, words >= 50, words < 20),
+    length, stops = F.col("word_chars") / words, F.col("n_stops") / words
+    variety = F.col("n_distinct") / F.sqrt(words)
+    defects = {
+        "word_length": ~length.between(2, 12),
+        "symbols": F.col("n_symbols") > 0.1 * words,
+        "repeated_lines": F.col("n_dup_lines") > 0.05 * words,
+        "repeated_runs": F.col("n_repeat_words") > 0.3 * words,
+        "capitals": F.col("n_upper") > 0.3 * F.col("word_chars"),
+        "variety": variety < 2,
+        "shouts": F.col("n_shouts") > 0.2 * words,
     }
+    prose = length.between(3, 10) & (variety > 3) & stops.between(0.02, 0.4) & (F.col("n_symbols") < 0.05 * words)
+    spoken = F.col("n_words") > 0
+    return {name: F.when(spoken & bad, -1).otherwise(0) for name, bad in defects.items()} | {
+        "prose": F.when(spoken & prose, 1).otherwise(0)}
 
 
-def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, float]:
-    """Weight of each rule's vote and the log-odds of a good text without votes.
+def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+    """Weight of each rule's vote: the log-odds that the rule is right when it votes.
 
     ``patterns`` holds one row of votes for each pattern, ``counts`` how many
-    texts have it.  A rule that votes is right with one unknown accuracy for good and
-    one for bad texts; each counts as right in nine of ten cases seen before.
-    Returned weights are (rules, 2): for a good vote and for a bad vote.
+    texts have it.  Good and bad texts count as equally likely before any vote,
+    and the belief that a rule is right nine times in ten weighs as much as all texts it votes
+    on; otherwise the accuracy of a rule that mostly votes alone would be arbitrary.
     """
     good, bad = (patterns == 1).astype(float), (patterns == -1).astype(float)
-    posterior = np.clip(0.5 + 0.45 * np.sign((patterns.sum(axis=1))), 0.05, 0.95)
-    weights, prior = np.zeros((patterns.shape[1], 2)), 0.0
+    weights = np.full(patterns.shape[1], np.log(9.0))
     for _ in range(rounds):
-        is_good, is_bad = counts * posterior, counts * (1 - posterior)
-        right_good = (is_good @ good + 9) / (is_good @ (good + bad) + 10)
-        right_bad = (is_bad @ bad + 9) / (is_bad @ (good + bad) + 10)
-        weights = np.stack([np.log(right_good / (1 - right_bad)), np.log((1 - right_good) / right_bad)], axis=1)
-        prior = float(np.log((is_good.sum() + 1) / (is_bad.sum() + 1)))
-        odds = prior + good @ weights[:, 0] + bad @ weights[:, 1]
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-    return weights, prior
+        posterior = 1 / (1 + np.exp(-np.clip(patterns @ weights, -50, 50)))
+        right = (counts * posterior) @ good + (counts * (1 - posterior)) @ bad
+        voted = counts @ (good + bad)
+        accuracy = (right + 0.9 * voted + 0.9) / (2 * voted + 1)
+        weights = np.log(accuracy / (1 - accuracy))
+    return weights
 
 
 def judge(measured: DataFrame) -> DataFrame:
     """Measured texts with ``quality``, the posterior probability of a good text.
 
-    A text without words has no votes and gets the share of good texts.
+    A text without votes, such as a blank one, gets 0.5.
     """
     rules = votes()
     counted = measured.groupBy(*[rule.alias(name) for name, rule in rules.items()]).count().collect()
     if not counted:
         return measured.withColumn("quality", F.lit(None).cast("double"))
     table = np.array([tuple(r) for r in counted], dtype=float)
-    weights, prior = fit_accuracies(table[:, :-1], table[:, -1])
-    odds = F.lit(prior)
-    for rule, (good, bad) in zip(rules.values(), weights.tolist()):
-        odds = odds + F.when(rule == 1, good).when(rule == -1, bad).otherwise(0.0)
+    weights = fit_accuracies(table[:, :-1], table[:, -1])
+    odds = F.lit(0.0)
+    for rule, weight in zip(rules.values(), weights.tolist()):
+        odds = odds + rule * weight
     return measured.withColumn("quality", 1 / (1 + F.exp(-odds)))
 
 
