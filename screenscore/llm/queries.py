@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.scratch import run_dir
 from ..sources.tables import read_table
-from . import language_kernel, passage_quality, rule_votes, toxic_spans
+from . import byte_bpe, extendible_shards, language_kernel, passage_quality, rule_votes, token_files, toxic_spans, warc_bundles
 from .samples import in_fold
 from .stored import stored
 
@@ -45,6 +48,41 @@ def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                          failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
 
 
+def document_shards(spark: SparkSession, data_dir: str, limit: int = 64 << 20) -> DataFrame:
+    """Write all documents to shards of at most ``limit`` bytes of text; every document's shard, from the files."""
+    path = run_dir(spark, "shards")
+    extendible_shards.write_shards(read_table(spark, data_dir, "documents"), path, limit)
+    written = spark.read.parquet(path)
+    return written.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
+
+
+def tokenizer_file(name: str) -> str:
+    """Text of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents; every document's place, length and checksum, from the files."""
+    path = run_dir(spark, "tokens")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
+    return token_files.read_token_files(spark, path)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC bundles; every record's payload length, digest and type, from the bundles."""
+    index = warc_bundles.archive_pages(read_table(spark, data_dir, "pages"), run_dir(spark, "warc"))
+    return warc_bundles.read_records(index)
+
+
+def document_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents, decode the ids, and give the digests of both."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = byte_bpe.encode_and_decode(documents, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
     """Scores with the fold of each row and the decision at 0.7."""
     rest = [c for c in scores.columns if c not in ("doc_id", "score")]
