@@ -40,18 +40,26 @@ class ByteBpe:
         self.known: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
-        """Encode a short piece: merge the pair of lowest rank until none is left."""
+        """Encode a piece as it stands: merge the first pair of lowest rank until none is left."""
         rank, never = self.ranks.get, len(self.ranks) + 1
         parts = [piece[i:i + 1] for i in range(len(piece))]
         pairs = [rank(piece[i:i + 2], never) for i in range(len(piece) - 1)]
-        while pairs and (least := min(pairs)) < never:
-            at = pairs.index(least)
+        least, at = min(pairs, default=never), 0
+        while least < never:
+            try:
+                at = pairs.index(least, at)
+            except ValueError:
+                least, at = min(pairs, default=never), 0
+                continue
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             del pairs[at]
-            if at:
-                pairs[at - 1] = rank(parts[at - 1] + parts[at], never)
             if at < len(pairs):
                 pairs[at] = rank(parts[at] + parts[at + 1], never)
+                least = min(least, pairs[at])
+            if at:
+                at -= 1
+                pairs[at] = rank(parts[at] + parts[at + 1], never)
+                least = min(least, pairs[at])
         return [self.ranks[p] for p in parts]
 
     def _holds(self, left: int, right: int) -> bool:
