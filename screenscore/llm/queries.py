@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..plans.scratch import run_dir
 from ..sources.tables import read_table
-from . import byte_bpe, extendible_shards, language_kernel, passage_quality, rule_votes, token_files, toxic_spans, warc_bundles
+from . import benchmark_overlap, byte_bpe, extendible_shards, language_kernel, passage_quality, rule_votes, token_files, toxic_spans, warc_bundles
 from .samples import in_fold
 from .stored import stored
 
@@ -83,6 +83,11 @@ def document_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the share of the item that they hold."""
+    return benchmark_overlap.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
     """Scores with the fold of each row and the decision at 0.7."""
     rest = [c for c in scores.columns if c not in ("doc_id", "score")]
