@@ -134,6 +134,13 @@ def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500
     return fit(labelled_texts(documents, labels.select("doc_id", F.col("quality").alias("label")), per_label=per_label))
 
 
+def with_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
+    """The documents with all their columns and a ``quality_score``, which replaces a column of that name."""
+    rows = documents.drop("quality_score")
+    return map_texts(rows, {c: F.col(f"`{c}`") for c in rows.columns}, F.col("text"), lambda: lambda text: model.score(text)[:1],
+                     "quality_score double")
+
+
 def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher is better) and ``decisive_passage`` of every row.
 

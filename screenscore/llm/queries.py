@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..plans.scratch import run_dir
 from ..sources.tables import read_table
-from . import benchmark_overlap, byte_bpe, extendible_shards, language_kernel, passage_quality, rule_votes, token_files, toxic_spans, warc_bundles
+from . import benchmark_overlap, byte_bpe, extendible_shards, language_kernel, near_duplicates, passage_quality, rule_votes, token_files, toxic_spans, warc_bundles
 from .samples import in_fold
 from .stored import stored
 
@@ -88,6 +88,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_overlap.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by four-word shingles; the smallest number of a group is kept."""
+    groups = near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), size=4)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
 def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
     """Scores with the fold of each row and the decision at 0.7."""
     rest = [c for c in scores.columns if c not in ("doc_id", "score")]
