@@ -10,7 +10,7 @@ At a similarity of 0.8 fewer than one pair in a million meets under no key.
 A key may hold very many classes, so they are not paired at once.  In each of four rounds a
 class is compared only with the nearest of two centres of each of its keys, and linked classes
 merge into components.  Then all pairs that share a key but lie in different
-components are compared, after a distance over 512 one-bit minimum hashes has
+components are compared, after a distance over 1024 one-bit minimum hashes has
 ruled out most of them.  Links are confirmed on full sets.
 """
 
@@ -28,7 +28,7 @@ from .stored import stored
 from .text_arrays import shingle_hashes, span_hashes, text_bytes, word_spans
 
 _CHUNKS, _PLACES = 12, 5
-_COARSE_BITS, _FINE_BITS = 256, 512
+_COARSE_BITS, _FINE_BITS = 256, 1024
 _random = np.random.default_rng(11)
 _XOR = _random.integers(0, 2**63, _FINE_BITS, dtype=np.uint64)
 _TIMES = _random.integers(0, 2**63, _FINE_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -164,11 +164,12 @@ class _Classes:
         sets = self.full_sets(keyed.select("node"), _FINE_BITS)
         keys = keyed.groupBy("node").agg(F.sort_array(F.collect_set("key")).alias("keys"))
         ends = keyed.join(sets.select("node", "fine"), "node").join(keys, "node").select("key", "node", "component", "fine", "keys")
-        _, close = _close("fine_a", "fine_b", _FINE_BITS, self.percent)
+        # A few hashes rule out most pairs cheaply, all of them nearly all.
+        (_, few), (_, all_of_them) = (_close("fine_a", "fine_b", count, self.percent) for count in (_COARSE_BITS, _FINE_BITS))
         first = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
         pairs = ends.toDF("key", "a", "component_a", "fine_a", "keys_a").join(
             ends.toDF("key_b", "b", "component_b", "fine_b", "keys_b"),
-            (F.col("key") == F.col("key_b")) & (F.col("component_a") < F.col("component_b")) & close & first)
+            (F.col("key") == F.col("key_b")) & (F.col("component_a") < F.col("component_b")) & few & all_of_them & first)
         return stored(pairs.select("a", "b"), "remaining-pairs"), sets
 
 
