@@ -65,9 +65,10 @@ def build_directory(rows: DataFrame, limit: int, by: tuple[str, ...] = ("doc_id"
 def assign_shards(rows: DataFrame, directory: DataFrame, by: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
     """The rows with their ``shard``; a column of that name is replaced."""
     depth = directory.agg(F.min("depth")).first()[0] or 0
-    ranges = directory.select("shard", "first", "last", F.shiftright("first", _BITS - depth).alias("_group"))
+    ranges = directory.select(F.struct("shard", "first", "last").alias("_range"), F.shiftright("first", _BITS - depth).alias("_group"))
     placed = rows.drop("shard").withColumn("_place", _place(by)).withColumn("_group", F.shiftright("_place", _BITS - depth))
-    return placed.join(ranges, "_group").where("_place between first and last").drop("_group", "_place", "first", "last")
+    return (placed.join(ranges, "_group").where("_place between _range.first and _range.last")
+            .withColumn("shard", F.col("_range.shard")).drop("_group", "_place", "_range"))
 
 
 def write_shards(rows: DataFrame, path: str, limit: int, by: tuple[str, ...] = ("doc_id", "text")) -> None:

@@ -196,11 +196,11 @@ def keep_first_of_groups(documents: DataFrame, size: int = 5, percent: int = 80)
     Among repeated rows, and among equal numbers, one row stays.  Texts without words are each kept once.
     """
     groups = group_near_duplicates(documents, size, percent)
-    first = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct())
-    kept = documents.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
+    kept = documents.join(first, documents["doc_id"].eqNullSafe(first["first"]), "left_semi")
     # Only numbers that occur again need a look at their rows.
-    repeated = kept.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again"))
+    repeated = kept.select("doc_id").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("again"))
     repeated = stored(repeated, "repeated-numbers")
-    again = F.col("doc_id").eqNullSafe(F.col("_again"))
+    again = kept["doc_id"].eqNullSafe(repeated["again"])
     once = kept.join(repeated, again, "left_anti")
     return once.unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])) if repeated.head(1) else kept
