@@ -7,9 +7,9 @@ by the pigeonhole principle, a chunk that differs in at most one place.  So
 each chunk is indexed five times, leaving out one place each time, and all such pairs meet under a common key.
 At a similarity of 0.8 fewer than one pair in a million meets under no key.
 
-A key may hold very many classes, so they are not paired at once.  In each of four rounds a
-class is compared only with the nearest of two centres of each of its keys, and linked classes
-merge into components.  Then all pairs that share a key but lie in different
+A key may hold very many classes, so they are not paired at once.  In each of four rounds
+each key has two centres, a class is compared only with the centre that it shares most keys with,
+and linked classes merge into components.  Then all pairs that share a key but lie in different
 components are compared, after a distance over 1024 one-bit minimum hashes has
 ruled out most of them.  Links are confirmed on full sets.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrow_rows import map_texts
-from .components import connected_components
+from .components import merge_components
 from .stored import stored
 from .text_arrays import shingle_hashes, span_hashes, text_bytes, word_spans
 
@@ -78,14 +78,14 @@ def _keys(signature: str) -> Column:
         for chunk in range(_CHUNKS) for out in range(_PLACES)])
 
 
-def _close(a: str, b: str, count: int, percent: int) -> tuple[Column, Column]:
-    """Distance of two columns of one-bit hashes, and whether sets of the wanted similarity can be so far apart.
+def _close(a: str, b: str, count: int, percent: int) -> Column:
+    """Whether sets of the wanted similarity can be as far apart as two columns of one-bit hashes.
 
     One-bit hashes differ at half the rate of the sets' distance; five standard deviations are allowed.
     """
     distance = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(count // 64)), F.lit(0))
     rate = (1 - percent / 100) / 2
-    return distance, distance <= count * rate + 5 * (count * rate * (1 - rate)) ** 0.5
+    return distance <= count * rate + 5 * (count * rate * (1 - rate)) ** 0.5
 
 
 class _Classes:
@@ -104,12 +104,11 @@ class _Classes:
                  F.first("bits").alias("bits"))
             .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
 
-    def nearest(self, pairs: DataFrame) -> DataFrame:
-        """For each ``a`` of the pairs the closest ``b`` that may be similar enough."""
+    def close(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that may be similar enough."""
         bits = self.classes.select("node", "bits")
-        distance, close = _close("bits_a", "bits_b", _COARSE_BITS, self.percent)
-        return (pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b").where(close)
-                .groupBy("a").agg(F.min_by("b", distance).alias("b")))
+        return (pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
+                .where(_close("bits_a", "bits_b", _COARSE_BITS, self.percent)).select("a", "b"))
 
     def full_sets(self, nodes: DataFrame, fine: int = 64) -> DataFrame:
         """``node``, its ``shingles`` and ``fine`` one-bit hashes, from the texts."""
@@ -139,19 +138,17 @@ class _Classes:
         shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
         shared = stored(entries.join(shared, "key"), "shared-keys")
         found = shared.select("node", F.col("node").alias("component")).limit(0)
-        links = None
         for turn in range(rounds):
             keyed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
             order = F.struct(F.xxhash64("component", F.lit(turn)).alias("order"), "component", "node")
             mixed = keyed.groupBy("key").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low.component <> high.component")
             pairs = (keyed.join(mixed, "key").select("node", "component", F.explode(F.array("low", "high")).alias("centre"))
-                     .where("component <> centre.component").select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct())
-            pairs = stored(self.nearest(pairs), "nearest-centres")
-            new = self.confirmed(pairs, self.full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
-            links = new if links is None else links.union(new)
-            found = connected_components(links)
-        rest = self.confirmed(*self.remaining(shared, found))
-        return connected_components(links.union(rest)) if rest.head(1) else found
+                     .where("component <> centre.component").groupBy(F.col("node").alias("a"), F.col("centre.node").alias("b"))
+                     .agg(F.count("*").alias("keys")).groupBy("a").agg(F.max_by("b", F.struct("keys", "b")).alias("b")))
+            pairs = stored(self.close(pairs), "nearest-centres")
+            links = self.confirmed(pairs, self.full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
+            found = merge_components(found, links)
+        return merge_components(found, self.confirmed(*self.remaining(shared, found)))
 
     def remaining(self, shared: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All pairs that share a key, lie in different components and may be similar enough; and the full sets of their ends.
@@ -165,7 +162,7 @@ class _Classes:
         keys = keyed.groupBy("node").agg(F.sort_array(F.collect_set("key")).alias("keys"))
         ends = keyed.join(sets.select("node", "fine"), "node").join(keys, "node").select("key", "node", "component", "fine", "keys")
         # A few hashes rule out most pairs cheaply, all of them nearly all.
-        (_, few), (_, all_of_them) = (_close("fine_a", "fine_b", count, self.percent) for count in (_COARSE_BITS, _FINE_BITS))
+        few, all_of_them = (_close("fine_a", "fine_b", count, self.percent) for count in (_COARSE_BITS, _FINE_BITS))
         first = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
         pairs = ends.toDF("key", "a", "component_a", "fine_a", "keys_a").join(
             ends.toDF("key_b", "b", "component_b", "fine_b", "keys_b"),
