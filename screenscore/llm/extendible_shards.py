@@ -59,7 +59,7 @@ def build_directory(rows: DataFrame, limit: int, by: tuple[str, ...] = ("doc_id"
     first = F.expr(f"shiftleft(bits, {_BITS} - depth)")
     return stored(reduce(DataFrame.union, shards).select(
         name.alias("shard"), "depth", first.alias("first"),
-        (first + F.expr("shiftrightunsigned(-1L, depth + 1)")).alias("last"), "bytes", "n_rows"), "shard-directory")
+        (first + F.expr("shiftrightunsigned(shiftrightunsigned(-1L, 1), depth)")).alias("last"), "bytes", "n_rows"), "shard-directory")
 
 
 def assign_shards(rows: DataFrame, directory: DataFrame, by: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
