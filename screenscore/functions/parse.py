@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of, strip_one_cr
+from .text import col_of, decode_utf8, strip_one_cr
 
 # Accepted event-time forms: yyyy-MM-dd or yyyy-MM-dd HH:mm:ss (read as UTC).
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
@@ -85,12 +85,10 @@ def clean_archive_line(line: Column | str) -> Column:
 def parse_payload(value: Column | str) -> list[Column]:
     """Rating columns of a binary topic payload (null payload gives four nulls).
 
-    Fields are matched against ASCII-only patterns, so parsing the raw bytes
-    as text gives the same result as parsing the repaired UTF-8 text: an
-    invalid byte fails its field either way, and never equals a comma or a
-    newline.
+    The payload is decoded first: string functions count characters, and an
+    invalid byte could otherwise swallow the comma or digit after it.
     """
-    return rating_line_fields(clean_payload_line(col_of(value).cast("string")))
+    return rating_line_fields(clean_payload_line(decode_utf8(value)))
 
 
 def parse_archive_line(line: Column | str) -> list[Column]:

@@ -166,7 +166,7 @@ def rating_share(ratings: DataFrame, k: int = 20) -> DataFrame:
     """
     u = usable(ratings)
     per_film = u.groupBy("film_id").agg(F.count(F.lit(1)).alias("ratings"))
-    total = u.agg(F.count(F.lit(1)))
+    total = per_film.agg(F.sum("ratings"))
     top = per_film.orderBy(F.desc("ratings"), "film_id").limit(k)
     w = Window.orderBy(F.desc("ratings"), "film_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "film_id", "ratings",

@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import dimension
-
 OFFSET_BLOCK = 1 << 16
 PARTITION_COLS = ("topic", "partition")
 
@@ -36,7 +34,7 @@ def with_previous(messages: DataFrame, carry: Sequence[str] = (), block: int = O
     last = m.groupBy(*part_cols, "_blk").agg(F.max(snap).alias("_last"))
     wb = Window.partitionBy(*part_cols).orderBy("_blk")
     before = last.select(*part_cols, "_blk", F.lag("_last").over(wb).alias("_before"))
-    joined = within.join(dimension(before), [*part_cols, "_blk"], "left")
+    joined = within.join(before, [*part_cols, "_blk"], "left")
     return joined.withColumn("prev", F.coalesce("_in", "_before")).drop("_blk", "_in", "_before")
 
 

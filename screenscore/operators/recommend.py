@@ -17,9 +17,9 @@ from ..sources.topic import usable
 
 
 def training_rows(ratings: DataFrame) -> DataFrame:
-    """(user_id, film_id, rate) of usable, in-scale ratings with a user; repeats count again."""
+    """(user_id, film_id, rate) of usable, in-scale ratings: each user's latest rate of each film."""
     return (usable(ratings).where(F.col("user_id").isNotNull() & F.col("rate").between(1, 5))
-            .select("user_id", "film_id", F.col("rate").cast("float").alias("rate")))
+            .groupBy("user_id", "film_id").agg(F.max(F.struct("date", "rate"))["rate"].cast("float").alias("rate")))
 
 
 def fit(rows: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.5, seed: int = 7) -> ALSModel:
@@ -30,7 +30,7 @@ def fit(rows: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.5, s
 
 
 def held_out_predictions(ratings: DataFrame, test_fraction: float = 0.1, seed: int = 7, **params) -> DataFrame:
-    """Fit on a random training part and predict the held-out part.
+    """Fit on most (user, film) pairs and predict the others, picked by hash, so no pair is in both parts.
 
     The model is the training mean rate plus user and film factors fitted to
     the residuals, so a user or film with little evidence falls back towards
@@ -39,7 +39,8 @@ def held_out_predictions(ratings: DataFrame, test_fraction: float = 0.1, seed: i
     ``baseline`` is the training mean, the trivial predictor to beat.
     """
     rows = training_rows(ratings)
-    train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    held_out = F.pmod(F.xxhash64("user_id", "film_id", F.lit(seed)), F.lit(10_000)) < int(10_000 * test_fraction)
+    train, test = rows.where(~held_out), rows.where(held_out)
     mean = train.agg(F.avg("rate")).first()[0]
     if mean is None:
         return test.select("user_id", "film_id", F.col("rate").cast("int").alias("rate"),

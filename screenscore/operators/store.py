@@ -11,16 +11,6 @@ from ..functions.report import end_label, report_line, start_label
 STORED_COLUMNS = ("window_start", "film_id", "title", *MEASURES)
 
 
-def merge(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Keyed merge: a new row replaces the stored row of its key whole; others stay.
-
-    Both sides are in stored types (film_id as text).  Applying the same
-    merge twice gives the same table.
-    """
-    keep = stored.join(new_rows.select("window_start", "film_id"), ["window_start", "film_id"], "left_anti")
-    return keep.select(*STORED_COLUMNS).unionByName(new_rows.select(*STORED_COLUMNS))
-
-
 def scan(stored: DataFrame, from_start: int | None = None) -> DataFrame:
     """Stored rows read back with film_id as int and measures widened to bigint."""
     if from_start is not None:
@@ -46,7 +36,7 @@ def history(stored: DataFrame) -> DataFrame:
     within = Window.partitionBy("window_start").orderBy(numeric_film(), "film_id")
     ranked = stored.withColumn("_pos", F.row_number().over(within))
     return (ranked.join(F.broadcast(offsets), "window_start", "inner")
-            .select((F.col("base") + F.col("_pos")).cast("bigint").alias("seq"), *STORED_COLUMNS))
+            .select((F.col("base") + F.col("_pos")).cast("bigint").alias("seq"), *STORED_COLUMNS).orderBy("seq"))
 
 
 def latest_rows(df: DataFrame, n: int, film_order: F.Column) -> DataFrame:

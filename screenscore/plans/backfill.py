@@ -16,8 +16,8 @@ def backfill_archive(spark: SparkSession, archive_folder: str, title_file: str,
 
     Files may start with the header line and may use Windows line ends;
     every line counts (repeats and copied files included) and header lines
-    parse to nothing.  Rows the table refuses go to its reject output.  The
-    write is revision ``batch_id``, so rerunning leaves the table unchanged.
+    parse to nothing.  Rows the table refuses go to its reject output.  Rerunning
+    writes the same rows again, and a stream that starts later continues behind them.
     Returns the table's current rows.
     """
     ratings = archive.parse_lines(archive.read_lines(spark, archive_folder), keep=())

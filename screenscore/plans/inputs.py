@@ -13,42 +13,11 @@ from ..functions.text import decode_utf8
 from ..operators.joins import dimension
 from ..sources import archive, titles, topic
 from ..sources.tables import read_table, table_path
-from .scratch import run_dir
-
-
-# Written copies of small-split inputs, per application and input files.
-_SPREAD_COPIES: dict[tuple, str] = {}
-
-
-def spread(df: DataFrame, name: str = "input") -> DataFrame:
-    """Spread an input that arrives in fewer splits than there are cores.
-
-    A table stored as one or two large row groups would otherwise be read,
-    and have its parse filters evaluated, by one or two tasks, because the
-    optimizer pushes those filters below a plain repartition.  Such an
-    input is written once per application, round-robin, as a Parquet table
-    in the shared scratch folder and read back in as many splits as cores;
-    table files are treated as immutable, so later jobs reuse the copy.
-    Inputs with many splits (any large table) are returned unchanged, so at
-    scale nothing is copied.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    key = (spark.sparkContext.applicationId, cores, tuple(sorted(df.inputFiles())))
-    path = _SPREAD_COPIES.get(key)
-    if path is None:
-        path = run_dir(spark, f"spread-{name}")
-        df.repartition(cores).write.parquet(path)
-        _SPREAD_COPIES[key] = path
-    return spark.read.parquet(path)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded topic records, read with the declared record schema."""
-    records = spark.read.schema(topic.TOPIC_RECORD_DDL).parquet(table_path(data_dir, "rating_messages"))
-    return spread(records, "rating_messages")
+    return spark.read.schema(topic.TOPIC_RECORD_DDL).parquet(table_path(data_dir, "rating_messages"))
 
 
 def ratings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -62,7 +31,7 @@ def ratings_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "rating_lines"), "rating_lines")
+    return read_table(spark, data_dir, "rating_lines")
 
 
 def archive_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

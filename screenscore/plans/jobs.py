@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.parse import parse_archive_line
 from ..operators import changelog as clog
 from ..operators import film_stats, microbatch, offsets, quality, recommend, scores, store, user_stats
-from ..operators.joins import dimension
 from ..sources import archive, titles, topic
 from ..sources.keyed_table import KeyedTable
 from ..sources.tables import read_table
@@ -142,8 +141,9 @@ def scores_since_start(spark: SparkSession, data_dir: str, start_micros: int | N
         before = ts * 2 < bounds.scalar()
     else:
         before = ts < F.lit(int(start_micros))
+    # One row for each partition of the topic.
     starts = m.where(before).groupBy("topic", "partition").agg(F.max("offset").alias("_start"))
-    seen = (m.join(dimension(starts), ["topic", "partition"], "left")
+    seen = (m.join(F.broadcast(starts), ["topic", "partition"], "left")
             .where(F.col("_start").isNull() | (F.col("offset") > F.col("_start"))))
     return scores.window_scores(topic.parse_messages(seen), inputs.title_table(spark, data_dir), WINDOW_DAYS)
 
@@ -373,7 +373,7 @@ def stored_form_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_scores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh window scores merged into the existing stored table, new rows replacing old."""
     table = _keyed_table(spark, "upsert")
-    table.write_batch(inputs.stored(spark, data_dir).select(*store.STORED_COLUMNS), batch_id=0)
+    table.write_revisions(inputs.stored(spark, data_dir).select(*store.STORED_COLUMNS), batch_id=0)
     table.write_revisions(window_scores(spark, data_dir), batch_id=1)
     return table.current()
 
@@ -428,22 +428,28 @@ def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- micro-batch behaviour of the streaming job ---------------------------
 
+def _hourly(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Ratings with their hourly batch, and the stored table of the watermark after each batch."""
+    batched = microbatch.batched_ratings(inputs.messages(spark, data_dir))
+    path = run_dir(spark, "hourly-watermarks")
+    microbatch.watermarks(batched).write.parquet(path)
+    return batched, spark.read.parquet(path)
+
+
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermark of the final-mode job after each hourly micro-batch."""
-    b = microbatch.batched_ratings(inputs.messages(spark, data_dir))
-    return microbatch.watermarks(b).select(F.col("batch").cast("int"), "rows_in", "max_event", "watermark")
+    _, hours = _hourly(spark, data_dir)
+    return hours.select(F.col("batch").cast("int"), "rows_in", "max_event", "watermark")
 
 
 def late_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings the final-mode job drops because their window had closed."""
-    b = microbatch.batched_ratings(inputs.messages(spark, data_dir))
-    return microbatch.drops(b, microbatch.watermarks(b), WINDOW_DAYS)
+    return microbatch.drops(*_hourly(spark, data_dir), WINDOW_DAYS)
 
 
 def open_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and closed window-film groups of the final-mode job after each batch."""
-    b = microbatch.batched_ratings(inputs.messages(spark, data_dir))
-    return microbatch.open_state(b, microbatch.watermarks(b), WINDOW_DAYS)
+    return microbatch.open_state(*_hourly(spark, data_dir), WINDOW_DAYS)
 
 
 # --- recommendation -------------------------------------------------------

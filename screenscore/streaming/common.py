@@ -1,7 +1,9 @@
-"""Starting streaming queries with a chosen number of state partitions."""
+"""Parts shared by the streaming queries."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -22,3 +24,12 @@ def start(writer: DataStreamWriter, spark, state_partitions: int | None = None)
         return writer.start()
     finally:
         spark.conf.set(key, before)
+
+
+def after_watermark(field: str, date: str = "date") -> Column:
+    """Whether a dated row has ``field``, as a filter that stays above the watermark.
+
+    The optimizer moves filters that don't use the event time below the watermark, where they
+    would hide the dates of the rows they drop.  This one needs both columns at once.
+    """
+    return F.when(F.col(date).isNotNull(), F.col(field).isNotNull()).otherwise(F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.parse import parse_payload
-from .common import start
+from .common import after_watermark, start
 
 TUPLE = ("date", "film_id", "user_id", "rate")
 
@@ -22,7 +22,7 @@ def distinct_ratings(messages: DataFrame, watermark_delay: str = "3 days") -> Da
     """First copy of each usable rating tuple, with the partition and offset it came from."""
     parsed = messages.select("partition", "offset", *parse_payload("value"))
     return (parsed.withWatermark("date", watermark_delay)
-            .where(F.col("date").isNotNull() & F.col("film_id").isNotNull())
+            .where(after_watermark("film_id"))
             .dropDuplicates(list(TUPLE)))
 
 

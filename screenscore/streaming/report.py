@@ -20,7 +20,7 @@ def start_report(table: KeyedTable, out_path: str, checkpoint: str, n: int = 60,
                  interval: str = REFRESH_INTERVAL, available_now: bool = False) -> StreamingQuery:
     """Keep ``out_path`` holding the ``n`` newest stored rows as report lines."""
     spark = table.spark
-    revisions = (spark.readStream.schema(f"{REVISION_DDL}, batch_id BIGINT")
+    revisions = (spark.readStream.schema(REVISION_DDL)
                  .option("recursiveFileLookup", "true").parquet(table.changes_path))
 
     def refresh(_batch: DataFrame, _batch_id: int) -> None:

@@ -58,7 +58,7 @@ def test_compaction_and_merge_are_idempotent(spark, small_dir):
     again = sorted(map(tuple, clog.compact(log.unionByName(log)).collect()))
     assert once == again
     table = KeyedTable(spark, run_dir(spark, "merge-twice"))
-    table.write_batch(inputs.stored(spark, small_dir), 0)
+    table.write_revisions(inputs.stored(spark, small_dir), 0)
     fresh = jobs.window_scores(spark, small_dir)
     table.write_revisions(fresh, 1)
     first = sorted(map(tuple, table.current().collect()))
