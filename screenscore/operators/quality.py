@@ -41,22 +41,6 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull())
 
 
-def write_split(messages: DataFrame, path: str) -> tuple[str, str]:
-    """Write clean and quarantined messages apart, in one pass over the input.
-
-    Rows are tagged once and written partitioned by status, giving
-    ``<path>/status=clean`` (the records unchanged) and
-    ``<path>/status=quarantine`` (partition, offset, reason, raw text).
-    Returns the two folders.
-    """
-    tagged = messages.select("*", quarantine_reason().alias("reason"))
-    status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit("quarantine"))
-    raw = F.when(F.col("reason").isNotNull(), decode_utf8("value"))
-    (tagged.select(*messages.columns, "reason", raw.alias("raw"), status.alias("status"))
-     .write.partitionBy("status").parquet(path))
-    return f"{path}/status={CLEAN}", f"{path}/status=quarantine"
-
-
 def error_summary(messages: DataFrame) -> DataFrame:
     """Messages per (partition, broker hour, reason), with 'clean' for passing messages."""
     return (messages.select("partition", truncate_seconds("timestamp", 3600).alias("hour"),

@@ -158,11 +158,11 @@ def sliding_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that are not one clean rating line, with the first failing check.
 
-    Clean and quarantined messages are written apart in one pass; the
-    quarantine is read back.
+    The quarantined messages are written to a table of their own, which is read back.
     """
-    _, bad = quality.write_split(inputs.messages(spark, data_dir), run_dir(spark, "quarantine"))
-    return spark.read.parquet(bad).select("partition", "offset", "reason", "raw")
+    path = run_dir(spark, "quarantine")
+    quality.quarantine(inputs.messages(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path).select("partition", "offset", "reason", "raw")
 
 
 def film_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-from screenscore.plans import jobs
+from screenscore.operators import scores
+from screenscore.plans import inputs, jobs
 from tests import model
 
 
@@ -55,11 +56,12 @@ def test_aggregates_split_into_scores_and_orphans(spark, small_dir):
 def test_combined_sources_add_up(spark, small_dir):
     comb = _as_map(jobs.combined_source_scores(spark, small_dir))
     topic = _as_map(jobs.window_scores(spark, small_dir))
-    arch = {(r.window_start, r.film_id): (r.title, r.scores_sum, r.scores_count, r.unique_scores_count)
-            for r in jobs.archive_scores_backfill(spark, small_dir).collect()}
+    arch = _as_map(scores.window_scores(inputs.archive_ratings(spark, small_dir), inputs.title_table(spark, small_dir)))
+    assert set(comb) == set(topic) | set(arch)
     for k, v in comb.items():
         parts = [x for x in (topic.get(k), arch.get(k)) if x]
-        assert v[2] >= sum(p[2] for p in parts)
+        assert v[2] == sum(p[2] for p in parts)
+        assert v[1] == (sum(p[1] or 0 for p in parts) if any(p[1] is not None for p in parts) else None)
 
 
 def test_results_do_not_depend_on_the_session_zone(spark, small_dir):
