@@ -10,8 +10,9 @@ At a similarity of 0.8 fewer than one pair in a million meets under no key.
 A key may hold very many classes, so they are not paired at once.  In each of four rounds
 each key has two centres, a class is compared only with the centre that it shares most keys with,
 and linked classes merge into components.  Then all pairs that share a key but lie in different
-components are compared, after a distance over 1024 one-bit minimum hashes has
-ruled out most of them.  Links are confirmed on full sets.
+components are compared, after two sketches have ruled out most of them: 1024 one-bit
+minimum hashes, and the parities of 1024 bins, which bound the sets' difference from below.
+Links are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from .stored import stored
 from .text_arrays import shingle_hashes, span_hashes, text_bytes, word_spans
 
 _CHUNKS, _PLACES = 12, 5
-_COARSE_BITS, _FINE_BITS = 256, 1024
+_COARSE_BITS, _FINE_BITS, _BINS = 256, 1024, 1024
 _random = np.random.default_rng(11)
 _XOR = _random.integers(0, 2**63, _FINE_BITS, dtype=np.uint64)
 _TIMES = _random.integers(0, 2**63, _FINE_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -61,6 +62,12 @@ def _one_bits(hashes: np.ndarray) -> list[int]:
     return np.packbits((hashes >> np.uint64(8) & np.uint64(1)).astype(np.uint8)).view(">i8").tolist()
 
 
+def bin_parities(shingles: np.ndarray) -> list[int]:
+    """Whether each bin holds an odd number of the shingles, packed in 64-bit numbers."""
+    counts = np.bincount((shingles % np.uint64(_BINS)).astype(np.int64), minlength=_BINS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(">i8").tolist()
+
+
 def describe(text: str | None, size: int) -> tuple[int, bytes | None, bytes | None, list[int] | None]:
     """Set size, digest of the set, its 60-byte signature and its 256 one-bit hashes in four numbers."""
     shingles = shingle_set(text, size)
@@ -83,9 +90,18 @@ def _close(a: str, b: str, count: int, percent: int) -> Column:
 
     One-bit hashes differ at half the rate of the sets' distance; five standard deviations are allowed.
     """
-    distance = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(count // 64)), F.lit(0))
     rate = (1 - percent / 100) / 2
-    return distance <= count * rate + 5 * (count * rate * (1 - rate)) ** 0.5
+    return _differing_bits(a, b, count) <= count * rate + 5 * (count * rate * (1 - rate)) ** 0.5
+
+
+def _differing_bits(a: str, b: str, count: int) -> Column:
+    """Number of places in which the first ``count`` bits of two columns differ.
+
+    Long sketches are summed in a loop: written out, several of them make a join condition too large to be compiled.
+    """
+    if count > _COARSE_BITS:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(count // 64)), F.lit(0))
 
 
 class _Classes:
@@ -111,18 +127,18 @@ class _Classes:
                 .where(_close("bits_a", "bits_b", _COARSE_BITS, self.percent)).select("a", "b"))
 
     def full_sets(self, nodes: DataFrame, fine: int = 64) -> DataFrame:
-        """``node``, its ``shingles`` and ``fine`` one-bit hashes, from the texts."""
+        """``node``, its ``shingles``, ``fine`` one-bit hashes and bin ``parities``, from the texts."""
         wanted = nodes.distinct().join(self.classes.select("node", "row", F.col("digest").alias("expected")), "node")
         size = self.size
 
-        def full_set(text: str | None) -> tuple[bytes, np.ndarray, list[int]]:
+        def full_set(text: str | None) -> tuple[bytes, np.ndarray, list[int], list[int]]:
             shingles = shingle_set(text, size)
-            return _digest(shingles), shingles.view(np.int64), _one_bits(minimum_hashes(shingles, fine))
+            return _digest(shingles), shingles.view(np.int64), _one_bits(minimum_hashes(shingles, fine)), bin_parities(shingles)
 
         texts = self.texts.select("row", "text").join(wanted, "row")
         return stored(map_texts(texts, {"node": F.col("node"), "expected": F.col("expected")}, F.col("text"), lambda: full_set,
-                                "digest binary, shingles array<long>, fine array<long>")
-                      .where("digest = expected").dropDuplicates(["node"]).select("node", "shingles", "fine"), "full-sets")
+                                "digest binary, shingles array<long>, fine array<long>, parities array<long>")
+                      .where("digest = expected").dropDuplicates(["node"]).select("node", "shingles", "fine", "parities"), "full-sets")
 
     def confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Pairs whose full sets are similar enough."""
@@ -160,13 +176,17 @@ class _Classes:
         keyed = stored(keyed.join(mixed.select("key"), "key"), "mixed-keys")
         sets = self.full_sets(keyed.select("node"), _FINE_BITS)
         keys = keyed.groupBy("node").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-        ends = keyed.join(sets.select("node", "fine"), "node").join(keys, "node").select("key", "node", "component", "fine", "keys")
+        sketches = sets.select("node", "fine", "parities", F.size("shingles").alias("size"))
+        ends = keyed.join(sketches, "node").join(keys, "node").select("key", "node", "component", "fine", "parities", "size", "keys")
         # A few hashes rule out most pairs cheaply, all of them nearly all.
         few, all_of_them = (_close("fine_a", "fine_b", count, self.percent) for count in (_COARSE_BITS, _FINE_BITS))
+        # A shingle in only one of two sets changes one parity, so sets differ in at least as many shingles as parities.
+        differing = _differing_bits("parities_a", "parities_b", _BINS)
+        possible = (100 + self.percent) * differing <= (100 - self.percent) * (F.col("size_a") + F.col("size_b"))
         first = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
-        pairs = ends.toDF("key", "a", "component_a", "fine_a", "keys_a").join(
-            ends.toDF("key_b", "b", "component_b", "fine_b", "keys_b"),
-            (F.col("key") == F.col("key_b")) & (F.col("component_a") < F.col("component_b")) & few & all_of_them & first)
+        pairs = ends.toDF("key", "a", "component_a", "fine_a", "parities_a", "size_a", "keys_a").join(
+            ends.toDF("key_b", "b", "component_b", "fine_b", "parities_b", "size_b", "keys_b"),
+            (F.col("key") == F.col("key_b")) & (F.col("component_a") < F.col("component_b")) & few & possible & all_of_them & first)
         return stored(pairs.select("a", "b"), "remaining-pairs"), sets
 
 
