@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from screenscore.llm.components import connected_components
-from screenscore.llm.near_duplicates import group_near_duplicates, keep_first_of_groups
+from screenscore.llm.near_duplicates import bin_parities, group_near_duplicates, keep_first_of_groups
 
 SCHEMA = "doc_id long, text string, digest int, node string"
 
@@ -76,3 +77,12 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     by_node = {r["node"]: r["component"] for r in found}
     assert len({by_node[i] for i in range(41)}) == 1 and len({by_node[100 + i] for i in range(41)}) == 1
     assert by_node[0] != by_node[100]
+
+
+def test_parities_never_differ_in_more_places_than_sets():
+    random = np.random.default_rng(1)
+    for common, extra in [(0, 1), (10, 3), (150, 40), (5000, 2000)]:
+        values = random.integers(0, 2**63, common + 2 * extra, dtype=np.uint64)
+        a, b = values[:common + extra], np.append(values[:common], values[common + extra:])
+        differing = sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(bin_parities(a), bin_parities(b)))
+        assert 0 < differing <= 2 * extra
