@@ -8,7 +8,7 @@ ratings still ships one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timewin import DAY_SECONDS, window_seconds, window_start
@@ -60,8 +60,8 @@ def window_film_aggregates(ratings: DataFrame, days: int = 30, exact: bool = Tru
             .where(F.col("_usable")).select(*AGG_COLUMNS))
 
 
-def add_titles(aggregates: DataFrame, titles: DataFrame) -> DataFrame:
-    """Inner join to titles on film_id; films the title file lacks vanish.
+def add_titles(aggregates: DataFrame, titles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Inner join to titles on film_id; films the title file lacks vanish.  Columns ``keep`` come first.
 
     The key comparison is null-safe so the optimizer derives no not-null
     predicate on the parsed film id below the aggregation; aggregates never
@@ -70,7 +70,15 @@ def add_titles(aggregates: DataFrame, titles: DataFrame) -> DataFrame:
     """
     dim = titles.select(F.col("film_id").alias("_title_film"), "title")
     joined = aggregates.join(dim, aggregates["film_id"].eqNullSafe(dim["_title_film"]), "inner")
-    return joined.select(*RESULT_COLUMNS)
+    return joined.select(*keep, *RESULT_COLUMNS)
+
+
+def partition_scores(ratings: DataFrame, titles: DataFrame, days: int = 30) -> DataFrame:
+    """Window scores of each topic partition alone, and its share of the ratings of that film and window."""
+    placed = usable(ratings).select("partition", window_start("date", days).alias("window_start"), "film_id", "rate")
+    scored = add_titles(placed.groupBy("partition", "window_start", "film_id").agg(*score_measures()), titles, ("partition",))
+    total = F.sum("scores_count").over(Window.partitionBy("window_start", "film_id"))
+    return scored.withColumn("partition_share", F.col("scores_count") / total)
 
 
 def window_scores(ratings: DataFrame, titles: DataFrame, days: int = 30, exact: bool = True) -> DataFrame:

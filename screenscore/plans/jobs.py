@@ -85,6 +85,16 @@ def window_scores(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS) -
     return scores.window_scores(inputs.ratings(spark, data_dir), inputs.title_table(spark, data_dir), days)
 
 
+def window_scores_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window scores of each topic partition, to see whether a popular film is split evenly."""
+    return scores.partition_scores(inputs.ratings(spark, data_dir), inputs.title_table(spark, data_dir), WINDOW_DAYS)
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each first-rating window who rate again in later windows."""
+    return user_stats.retention(inputs.ratings(spark, data_dir), WINDOW_DAYS)
+
+
 def window_scores_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window scores with 7-day windows."""
     return window_scores(spark, data_dir, days=7)
