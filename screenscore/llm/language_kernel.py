@@ -23,6 +23,8 @@ from .text_arrays import text_bytes
 
 GRAMS = 1 << 14
 UNDETERMINED = "und"
+#: Characters from which on a low score means an unknown language, not too little text.
+LONG = 300
 _BLOCK = 256
 
 
@@ -90,6 +92,21 @@ def learn_languages(documents: DataFrame, per_language: int = 1000) -> LanguageM
     return fit(labelled_texts(documents, labels, per_label=per_language))
 
 
+def learn_with_limit(documents: DataFrame, per_language: int = 1000) -> tuple[LanguageModel, float]:
+    """A model, and the score under which a text of ``LONG`` characters or more is in none of its languages.
+
+    The limit lies a tenth below the lowest score of right answers on the quarter of the sample that
+    the fit leaves out.  Fewer than 100 such answers are too few to tell, and the limit is 0.
+    """
+    labels = documents.select("doc_id", F.col("lang").alias("label"))
+    examples = labelled_texts(documents, labels, per_label=per_language)
+    model = fit([example for k, example in enumerate(examples) if k % 4])
+    left_out = [(text, name) for text, name in examples[::4] if len(text) >= LONG]
+    found = zip(*model.predict([text for text, _ in left_out]), left_out)
+    right = [score for name, score, (_, true) in found if name == true]
+    return model, 0.9 * min(right) if len(right) >= 100 else 0.0
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents with two more columns, ``lang_pred`` and ``lang_score``.
 
