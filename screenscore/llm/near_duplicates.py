@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from .arrow_rows import map_texts
 from .components import merge_components
-from .stored import stored
+from .stored import numbered, stored
 from .text_arrays import shingle_hashes, span_hashes, text_bytes, word_spans
 
 _CHUNKS, _PLACES = 12, 5
@@ -105,12 +105,13 @@ def _differing_bits(a: str, b: str, count: int) -> Column:
 
 
 class _Classes:
-    """The classes of equal shingle sets of some documents, and their links."""
+    """The classes of equal shingle sets of some documents, and their links.
 
-    def __init__(self, documents: DataFrame, size: int, percent: int):
-        self.size, self.percent = size, percent
-        # Rows without a number are found again by their text.
-        self.texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row"), "doc_id", "text")
+    ``texts`` has the ``doc_id`` and ``text`` of every document, and the ``row`` number by which its text is found again.
+    """
+
+    def __init__(self, texts: DataFrame, size: int, percent: int):
+        self.size, self.percent, self.texts = size, percent, texts
         self.members = stored(map_texts(self.texts, {"row": F.col("row"), "doc_id": F.col("doc_id")}, F.col("text"),
                                         lambda: lambda text: describe(text, size),
                                         "n_shingles long, digest binary, signature binary, bits array<long>"), "shingle-sets")
@@ -198,7 +199,13 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     Texts without words are linked with nothing.  Null numbers stay null and never name a component
     that holds another number.
     """
-    index = _Classes(documents, size, percent)
+    # Rows without a number are found again by their text.
+    row = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return _grouped(documents.select(row.alias("row"), "doc_id", "text"), size, percent)
+
+
+def _grouped(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    index = _Classes(texts, size, percent)
     classes = index.classes.join(index.components(), "node", "left").select(
         "digest", "first", F.coalesce("component", "node").alias("component"))
     names = classes.groupBy("component").agg(F.min("first").alias("component_id"))
@@ -210,14 +217,13 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
 def keep_first_of_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents with only one row of each group of near duplicates: the one of the smallest ``doc_id``.
 
-    Among repeated rows, and among equal numbers, one row stays.  Texts without words are each kept once.
+    Rows are told apart by themselves, so null and repeated numbers make no difference; a null number comes
+    last.  Texts without words are in no group; of those, only repeated rows are dropped.
     """
-    groups = group_near_duplicates(documents, size, percent)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    kept = documents.join(first, documents["doc_id"].eqNullSafe(first["first"]), "left_semi")
-    # Only numbers that occur again need a look at their rows.
-    repeated = kept.select("doc_id").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("again"))
-    repeated = stored(repeated, "repeated-numbers")
-    again = kept["doc_id"].eqNullSafe(repeated["again"])
-    once = kept.join(repeated, again, "left_anti")
-    return once.unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])) if repeated.head(1) else kept
+    rows, row = numbered(documents, "numbered-documents")
+    name = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(row).alias("row"))
+    groups = _grouped(rows.select(F.col(row).alias("row"), name.alias("doc_id"), "text"), size, percent)
+    first = groups.where((F.col("n_shingles") > 0) & (F.col("doc_id.row") == F.col("component_id.row"))).select(F.col("doc_id.row").alias(row))
+    wordless = rows.where(~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)))
+    first = first.union(wordless.groupBy("doc_id", "text").agg(F.min(row).alias(row)).select(row))
+    return rows.join(first, row, "left_semi").drop(row)

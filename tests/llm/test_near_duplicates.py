@@ -71,6 +71,17 @@ def test_one_document_of_each_group_stays(spark):
     assert keep_first_of_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_null_or_repeated_numbers_go_too(spark):
+    words = [f"w{k}" for k in range(100)]
+    first, second, other = " ".join(words), " ".join(words + ["more"]), " ".join(reversed(words))
+    rows = [(None, first), (None, second), (None, other), (4, first + " x y"), (6, other + " z"), (6, other), (6, "alone"), (9, " "), (9, " ")]
+    kept = keep_first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], len(r["text"].split())) for r in kept if r["doc_id"] != 6) == [(4, 102), (9, 0)]
+    assert len(kept) == 4 and (6, "alone") in map(tuple, kept)
+    unnumbered = spark.createDataFrame(rows[:3], "doc_id long, text string")
+    assert len(keep_first_of_groups(unnumbered).collect()) == 2
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101 + i) for i in range(40)] + [(200, 200)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
