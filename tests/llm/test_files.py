@@ -25,6 +25,17 @@ def test_only_shards_of_equal_rows_exceed_the_limit(spark, tmp_path):
     assert not any(a != b and b.startswith(a) for a in names for b in names)
 
 
+def test_equal_rows_over_the_limit_make_parts(spark):
+    equal = spark.range(0, 50, 1, 4).selectExpr("1L as doc_id", "repeat('y', 300) as text", "id")
+    docs = equal.union(spark.range(100, 140).selectExpr("id as doc_id", "repeat('x', 40) as text", "id"))
+    found = assign_shards(docs, build_directory(docs, 1000)).collect()
+    assert sorted(r["id"] for r in found) == [*range(50), *range(100, 140)]
+    sizes = {}
+    for r in found:
+        sizes[r["shard"]] = sizes.get(r["shard"], 0) + len(r["text"])
+    assert max(sizes.values()) <= 1000 and sum(n == 900 for n in sizes.values()) >= 16
+
+
 def test_more_data_only_splits_shards(spark):
     small = spark.range(300).selectExpr("id as doc_id", "repeat('x', 40) as text")
     large = spark.range(1500).selectExpr("id as doc_id", "repeat('x', 40) as text")
