@@ -20,8 +20,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     """About ``per_label`` (text, label) pairs of each label, picked by the hash of their key.
 
     ``labels`` has columns ``key`` and ``label``; null keys and labels are ignored, and a key
-    with several labels counts with the largest.  Texts of over ``longest``
-    characters are left out, which bounds the sample's size.
+    with several labels counts with the largest, one with several texts with the smallest.  Texts of
+    over ``longest`` characters are left out, which bounds the sample's size.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(_SLOTS))
     one_each = (labels.where(F.col("label").isNotNull() & F.col(key).isNotNull())
@@ -33,5 +33,6 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
         (F.col("label") == label) & (slot < int(_SLOTS * min(1.0, per_label / n))) for label, n in counts.items()])
     chosen = one_each.where(picked).limit(2 * per_label * len(counts))
     texts = documents.select(key, "text").where(F.length("text") <= longest)
-    found = texts.join(F.broadcast(chosen), key).select("text", "label", key).collect()
+    found = (texts.join(F.broadcast(chosen), key).groupBy(key, "label").agg(F.min("text").alias("text"))
+             .select("text", "label", key).collect())
     return [(r[0], r[1]) for r in sorted(found, key=lambda r: (r[2], r[0]))]

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from screenscore.llm import language_kernel, passage_quality, toxic_spans
+from screenscore.llm.samples import labelled_texts
 
 COMMON = {
     "en": "the of and to in is that it was for on with as his they at be this have from".split(),
@@ -96,3 +97,9 @@ def test_every_row_is_scored(spark, learn, score):
     found = score(docs, learn(docs, labels)).collect()
     assert sorted(str(r["doc_id"]) for r in found) == ["1", "1", "4", "None"] and all(0 <= r["score"] <= 1 for r in found)
     assert score(docs.limit(0), learn(docs.limit(0), labels.limit(0))).count() == 0
+
+
+def test_a_repeated_number_gives_one_example(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (2, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, label int")
+    assert labelled_texts(docs, labels) == [("a", 1), ("c", 0)]
