@@ -93,14 +93,17 @@ class SpanTagger:
 
 
 def _telling_forms(texts: list[np.ndarray], labels: np.ndarray, least: float = 25.0) -> np.ndarray:
-    """Forms that toxic texts hold at over eight times the rate of others, by a likelihood-ratio test."""
+    """Forms that toxic texts hold significantly more often than others, by a likelihood-ratio test.
+
+    How many times more often doesn't matter: it is less for words of a language that has few toxic texts.
+    """
     counts = [np.bincount(np.concatenate([np.unique(t) for t, y in zip(texts, labels) if y == k]), minlength=1 << _BITS)
               for k in (0, 1)]
     clean, toxic = counts[0] / np.sum(labels == 0), counts[1] / np.sum(labels == 1)
     both = (counts[0] + counts[1]) / len(labels)
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * (counts[1] * np.log(toxic / both) + np.where(counts[0], counts[0] * np.log(clean / both), 0))
-    return (toxic > 8 * clean) & (ratio >= least)
+    return (toxic > clean) & (ratio >= least)
 
 
 def _windows(forms: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +119,10 @@ def fit(examples: list[tuple[str, int]], steps: int = 300, rate: float = 0.3) ->
     if len(set(labels)) < 2:
         return tagger
     texts = [token_forms(t)[2] for t, _ in examples]
+    # All texts count here: a language with few toxic ones can't spare any.
+    telling = _telling_forms(texts, labels)
     seen = [k for k in range(len(texts)) if k % 5] if len(set(labels[::5])) == 2 else list(range(len(texts)))
     unseen, texts, labels = [(t, y) for t, y in zip(texts[::5], labels[::5]) if len(t)], [texts[k] for k in seen], labels[seen]
-    telling = _telling_forms(texts, labels)
     cut = [_windows(forms, telling[forms].any(axis=1) & bool(y)) for forms, y in zip(texts, labels) if len(forms) >= _WINDOW]
     if not cut:
         return tagger

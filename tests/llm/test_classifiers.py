@@ -89,6 +89,18 @@ def test_toxic_spans_of_unseen_texts():
     assert tagger.tag(None) == tagger.tag("") == tagger.tag("?!") == (0.0, [])
 
 
+def test_insults_of_a_rarely_toxic_language_are_telling():
+    rng = random.Random(7)
+
+    def text(toxic):  # invented insults; "smelvid" is only five times as frequent in toxic texts
+        insult = ["smelvid"] if rng.random() < (0.2 if toxic else 0.04) else ["grobnak"] * toxic
+        return " ".join(rng.choices(PLAIN, k=40) + insult)
+
+    tagger = toxic_spans.fit([(text(k % 2), k % 2) for k in range(1500)])
+    found = "smelvid " + " ".join(PLAIN)
+    assert tagger.tag(found)[1] == [{"start": 0, "end": 7}]
+
+
 @pytest.mark.parametrize("learn, score", [(passage_quality.learn_quality, passage_quality.score_quality),
                                           (toxic_spans.learn_toxicity, toxic_spans.tag_documents)])
 def test_every_row_is_scored(spark, learn, score):
