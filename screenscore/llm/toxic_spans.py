@@ -106,10 +106,16 @@ def _telling_forms(texts: list[np.ndarray], labels: np.ndarray, least: float = 2
     return (toxic > clean) & (ratio >= least)
 
 
-def _windows(forms: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut a text's tokens into windows of equal length; the last one overlaps its neighbour."""
+def _windows(forms: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut a text's tokens into windows of equal length; the last one overlaps its neighbour.
+
+    A text shorter than a window is padded.  The third array tells tokens from padding.
+    """
+    missing = max(0, _WINDOW - len(forms))
+    real = np.arange(len(forms) + missing) < len(forms)
+    forms, toxic = np.pad(forms, ((0, missing), (0, 0))), np.pad(toxic, (0, missing))
     firsts = [*range(0, len(forms) - _WINDOW, _WINDOW), len(forms) - _WINDOW]
-    return np.stack([forms[i:i + _WINDOW] for i in firsts]), np.stack([toxic[i:i + _WINDOW] for i in firsts])
+    return tuple(np.stack([values[i:i + _WINDOW] for i in firsts]) for values in (forms, toxic, real))
 
 
 def fit(examples: list[tuple[str, int]], steps: int = 300, rate: float = 0.3) -> SpanTagger:
@@ -123,17 +129,18 @@ def fit(examples: list[tuple[str, int]], steps: int = 300, rate: float = 0.3) ->
     telling = _telling_forms(texts, labels)
     seen = [k for k in range(len(texts)) if k % 5] if len(set(labels[::5])) == 2 else list(range(len(texts)))
     unseen, texts, labels = [(t, y) for t, y in zip(texts[::5], labels[::5]) if len(t)], [texts[k] for k in seen], labels[seen]
-    cut = [_windows(forms, telling[forms].any(axis=1) & bool(y)) for forms, y in zip(texts, labels) if len(forms) >= _WINDOW]
+    cut = [_windows(forms, telling[forms].any(axis=1) & bool(y)) for forms, y in zip(texts, labels) if len(forms)]
     if not cut:
         return tagger
-    windows, truth = (np.concatenate(x) for x in zip(*cut))
+    windows, truth, real = (np.concatenate(x) for x in zip(*cut))
     random = np.random.default_rng(5)
     toxic, others = np.flatnonzero(truth.any(axis=1)), np.flatnonzero(~truth.any(axis=1))
     squares = np.full(1 << _BITS, 1e-4)
     for _ in range(steps if len(toxic) else 0):
-        picked = np.concatenate([random.choice(toxic, 128), random.choice(others, 384)])
+        picked = np.concatenate([random.choice(some, n) for some, n in ((toxic, 128), (others, 384)) if len(some)])
         forms, marks = windows[picked], truth[picked].T.astype(float)
-        odds, pull = list(tagger.odds(forms).T), math.exp(tagger.pull)
+        # Odds of zero make padding clean for certain, so it neither teaches anything nor changes its neighbours.
+        odds, pull = list((tagger.odds(forms) * real[picked]).T), math.exp(tagger.pull)
         forward, backward = (np.stack(np.broadcast_arrays(*ratios)) for ratios in chain_ratios(odds, pull))
         chance = forward * backward / (1 + forward * backward)
         before, after = forward[:-1], np.array(odds[1:]) * backward[1:]

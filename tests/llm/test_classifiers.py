@@ -89,6 +89,14 @@ def test_toxic_spans_of_unseen_texts():
     assert tagger.tag(None) == tagger.tag("") == tagger.tag("?!") == (0.0, [])
 
 
+def test_short_texts_train_too():
+    rng = random.Random(6)
+    # "grobnak" is an invented word that stands for an insult.
+    made = [(" ".join(rng.choices(PLAIN, k=rng.randint(4, 12)) + ["grobnak"] * (k % 2)), k % 2) for k in range(300)]
+    tagger = toxic_spans.fit(made[:200])
+    assert sum((tagger.tag(text)[0] >= 0.7) == label for text, label in made[200:]) >= 97
+
+
 def test_insults_of_a_rarely_toxic_language_are_telling():
     rng = random.Random(7)
 
