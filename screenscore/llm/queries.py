@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..plans.scratch import run_dir
 from ..sources.tables import read_table
-from . import benchmark_overlap, byte_bpe, extendible_shards, language_kernel, near_duplicates, passage_quality, rule_votes, token_files, toxic_spans, warc_bundles
+from . import (benchmark_overlap, byte_bpe, extendible_shards, language_kernel, lexical_search, near_duplicates, packing, passage_quality,
+               rule_votes, token_files, toxic_spans, warc_bundles, whitening)
 from .samples import in_fold
 from .stored import stored
 
@@ -94,6 +95,34 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding projected on the 32 leading directions of their covariance, one row for each direction."""
+    vectors = whitening.usable_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    fit = whitening.learn_whitening(vectors.select("embedding"), components=32)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v) / fit.total) for v in fit.variances])
+    error = whitening.identity_error(vectors.select("embedding"), fit)
+    rows = whitening.whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    path = run_dir(spark, "lexical-index")
+    lexical_search.build_index(read_table(spark, data_dir, "documents"), path)
+    return lexical_search.search(read_table(spark, data_dir, "benchmark"), path, count=10)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 2048; every piece's place and checksum, from the stored sequences."""
+    documents = read_table(spark, data_dir, "documents")
+    pieces = stored(packing.pack_documents(documents, tokenizer_file("word_bpe_49k.json"), capacity=2048), "sequences")
+    return pieces.select("doc_id", "start", F.col("length").cast("long").alias("length"), F.crc32("token_ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", F.col("offset").cast("long").alias("offset"))
+
+
 def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
     """Scores with the fold of each row and the decision at 0.7."""
     rest = [c for c in scores.columns if c not in ("doc_id", "score")]

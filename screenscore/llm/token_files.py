@@ -9,9 +9,11 @@ the lengths without touching other ids.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,37 +23,64 @@ from pyspark.sql import functions as F
 
 END_ID = 0
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNITS = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
-_CACHED_UNITS = 400_000
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+_SIGNS = r"!-/:-@\[-`{-~"
+_UNITS = re.compile(f"[{_SPACES}]*+(?:[{_LETTERS}]++(?=[{_SIGNS}])|[^{_SPACES}]+)|[{_SPACES}]+")
+# Two of these take about 40 MB in each worker.
+_CACHED_UNITS = 100_000
+_JOINED = 32
 
 
 class UnitEncoder:
     """Encode texts with a byte-level tokenizer, each different word once.
 
-    A text is cut where white space follows other characters.  The tokenizer's own
-    splitting never joins characters across such a place, so the units' ids
+    A text is cut where white space follows other characters, and where an ASCII sign follows a word of
+    Latin letters.  The tokenizer's own splitting never joins characters across such a place, so the units' ids
     in a row are the text's ids.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int = END_ID):
+        # One thread for each task: Spark has the other cores busy.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.end = array("i", [end_id]).tobytes()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text with the end id; a null text is empty."""
         if len(self.known) > _CACHED_UNITS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         units = [_UNITS.findall(t or "") for t in texts]
-        found = [list(map(self.known.get, row)) for row in units]
-        new = list({u for row, ids in zip(units, found) if None in ids for u, known in zip(row, ids) if known is None})
-        for unit, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = []
+        for unit in set().union(*units).difference(self.known):
+            ids = self.older.get(unit)
+            if ids is None:
+                new.append(unit)
+            else:
+                self.known[unit] = ids
+        self._learn(new)
+        return [np.frombuffer(b"".join([*map(self.known.__getitem__, row), self.end]), dtype=np.int32) for row in units]
+
+    def _learn(self, units: list[str]) -> None:
+        """Encode units, many in one call, parted by line ends.  One that starts with more white space would join the line end."""
+        alone = [u for u in units if u[:2].isspace()]
+        for unit, encoding in zip(alone, self.tokenizer.encode_batch(alone, add_special_tokens=False)):
             self.known[unit] = array("i", encoding.ids).tobytes()
-        end = array("i", [END_ID]).tobytes()
-        return [np.frombuffer(b"".join([*(map(self.known.get, row) if None in ids else ids), end]), dtype=np.int32)
-                for row, ids in zip(units, found)]
+        rest = [u for u in units if not u[:2].isspace()] if alone else units
+        groups = [rest[i:i + _JOINED] for i in range(0, len(rest), _JOINED)]
+        for group, encoding in zip(groups, self.tokenizer.encode_batch(["\n".join(g) for g in groups], add_special_tokens=False)):
+            ids = array("i", encoding.ids).tobytes()
+            starts = [start for start, _ in encoding.offsets]
+            at = low = 0
+            for unit in group:
+                high = bisect_left(starts, at + len(unit), low)
+                self.known[unit] = ids[4 * low:4 * high]
+                at += len(unit) + 1
+                low = bisect_left(starts, at, high)
 
 
 def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
@@ -60,8 +89,8 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = UnitEncoder(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
                 ids = encoder.encode(part.column(1).to_pylist())
                 lengths = np.array([len(x) for x in ids], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), np.concatenate(ids))
