@@ -31,17 +31,13 @@ def replays(changelog: DataFrame) -> DataFrame:
             .select("batch_id", "copies", "rows", "distinct_rows"))
 
 
-def rejects(changelog: DataFrame) -> DataFrame:
-    """Distinct changelog rows that break a table constraint, with the first reason."""
-    rows = changelog.select(*CHANGELOG_COLUMNS).distinct()
-    return (rows.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
-            .select("batch_id", "reason", "window_start", "film_id", "title", "scores_sum",
-                    "scores_count", "unique_scores_count"))
+def write_checked(changelog: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write distinct changelog rows apart by outcome, and read back those that the table accepts and those it refuses, with the ``reason``.
 
-
-def write_checked(changelog: DataFrame, path: str) -> tuple[str, str]:
-    """Write distinct changelog rows apart by outcome: ``status=valid`` and ``status=reject`` (with reason)."""
+    Either may be empty: the folder is read with its schema, so it needs no file of that outcome.
+    """
     rows = changelog.select(*CHANGELOG_COLUMNS).distinct().withColumn("reason", reject_reason())
-    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("reject"))
-    rows.withColumn("status", status).write.partitionBy("status").parquet(path)
-    return f"{path}/status=valid", f"{path}/status=reject"
+    tagged = rows.withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("reject")))
+    tagged.write.partitionBy("status").parquet(path)
+    written = changelog.sparkSession.read.schema(tagged.schema).parquet(path)
+    return tuple(written.where(F.col("status") == status).drop("status") for status in ("valid", "reject"))

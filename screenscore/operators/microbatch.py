@@ -56,13 +56,18 @@ def _lagged(wm: DataFrame, by: int) -> DataFrame:
     return shifted
 
 
-def drops(batched: DataFrame, wm: DataFrame, days: int = 30) -> DataFrame:
-    """Usable ratings the final-mode job drops: window end at most W(k-2)."""
+def late_ratings(batched: DataFrame, wm: DataFrame, days: int = 30) -> DataFrame:
+    """Usable ratings the final-mode job drops, their window end being at most W(k-2), with ``window_start`` and that watermark as ``w``."""
     length = window_seconds(days)
     u = (batched.where(F.col("date").isNotNull() & F.col("film_id").isNotNull())
          .withColumn("window_start", window_start("date", days)))
     j = u.join(F.broadcast(_lagged(wm, 2)), "batch", "left").withColumn("w", F.coalesce("w", F.lit(0)))
-    return (j.where(F.col("window_start") + F.lit(length) <= F.col("w"))
+    return j.where(F.col("window_start") + F.lit(length) <= F.col("w"))
+
+
+def drops(batched: DataFrame, wm: DataFrame, days: int = 30) -> DataFrame:
+    """Where each dropped rating came from, and how late it was."""
+    return (late_ratings(batched, wm, days)
             .select("partition", "offset", "batch", "window_start", F.timestamp_seconds("w").alias("watermark"),
                     (F.col("w") - F.unix_seconds("date")).alias("lateness_seconds")))
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import parse_archive_line
 from ..operators import changelog as clog
-from ..operators import film_stats, microbatch, offsets, quality, recommend, scores, store, user_stats
-from ..sources import archive, titles, topic
+from ..operators import film_stats, microbatch, offsets, quality, recommend, scores, similar, store, title_history, user_stats
+from ..sources import archive, archive_dataset, titles, topic
 from ..sources.keyed_table import KeyedTable
 from ..sources.tables import read_table
 from . import inputs
@@ -78,6 +78,12 @@ def title_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def film_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title of a film over the runs that used it, with the stored rows that carry it and those that are out of date."""
+    by_run = title_history.titles_by_run(read_table(spark, data_dir, "title_file_runs"))
+    return title_history.with_stored_rows(title_history.spells(by_run), inputs.stored(spark, data_dir))
+
+
 # --- window scores --------------------------------------------------------
 
 def window_scores(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS) -> DataFrame:
@@ -365,7 +371,7 @@ def score_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     Valid and rejected rows are written apart; the reject output is read back.
     """
     _, bad = clog.write_checked(inputs.changelog(spark, data_dir), run_dir(spark, "checked-changelog"))
-    return spark.read.parquet(bad).select("batch_id", "reason", "window_start", "film_id", "title", "scores_sum",
+    return bad.select("batch_id", "reason", "window_start", "film_id", "title", "scores_sum",
                                           "scores_count", "unique_scores_count")
 
 
@@ -436,6 +442,11 @@ def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def typed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable archive ratings as a dataset by month, each copied file once."""
+    return archive_dataset.write_dataset(inputs.archive_lines(spark, data_dir), run_dir(spark, "archive-dataset")).ratings
+
+
 # --- micro-batch behaviour of the streaming job ---------------------------
 
 def _hourly(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -467,3 +478,11 @@ def open_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of an ALS model of user and film factors."""
     return recommend.held_out_predictions(inputs.ratings(spark, data_dir))
+
+
+def similar_films(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """For each film, the films whose likers overlap most with its own."""
+    path = run_dir(spark, "likes")
+    titled = inputs.title_table(spark, data_dir)
+    similar.likes(latest_user_film_rating(spark, data_dir), titled).write.parquet(path)
+    return similar.most_similar(spark.read.parquet(path), titled, count)
