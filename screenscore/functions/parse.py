@@ -12,7 +12,7 @@ positions instead of by regex groups.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import col_of, decode_utf8, strip_one_cr
@@ -82,6 +82,15 @@ def clean_archive_line(line: Column | str) -> Column:
     return clean_payload_line(line)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once however often later steps use it.
+
+    The optimizer copies a column's expression into each filter and column above that uses it.  It does
+    not reach through a generator, so the columns pass through one that gives a single row.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def parse_payload(value: Column | str) -> list[Column]:
     """Rating columns of a binary topic payload (null payload gives four nulls).
 

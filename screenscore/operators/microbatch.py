@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parse import parse_payload
+from ..functions.parse import computed_once, parse_payload
 from ..functions.timewin import window_seconds, window_start
 
 HOUR_MICROS = 3600 * 1_000_000
@@ -32,7 +32,8 @@ def batch_index(origin_micros: Column, slice_micros: int = HOUR_MICROS) -> Colum
 def batched_ratings(messages: DataFrame, slice_micros: int = HOUR_MICROS) -> DataFrame:
     """Parsed ratings with their micro-batch index ``batch`` (from the earliest broker stamp)."""
     origin = messages.agg(F.min(F.unix_micros("timestamp"))).scalar()
-    return messages.select("partition", "offset", "timestamp", batch_index(origin, slice_micros).alias("batch"), *parse_payload("value"))
+    return computed_once(messages.select("partition", "offset", "timestamp", batch_index(origin, slice_micros).alias("batch"),
+                                         *parse_payload("value")))
 
 
 def watermarks(batched: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:

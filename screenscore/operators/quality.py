@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.clock import truncate_seconds
-from ..functions.parse import clean_payload_line, rating_line_fields
+from ..functions.parse import clean_payload_line, computed_once, rating_line_fields
 from ..functions.text import RATING_HEADER, decode_utf8, is_valid_utf8, strip_one_cr
 
 CLEAN = "clean"
@@ -15,37 +15,38 @@ QUARANTINE_REASONS = ("null_value", "bad_utf8", "multi_line", "header", "field_c
                       "bad_date", "bad_film", "bad_user", "bad_rate", "rate_range")
 
 
-def quarantine_reason(value: str = "value") -> Column:
-    """First failing check of a binary payload, or null for one clean rating line."""
-    text = decode_utf8(value)
-    stripped = strip_one_cr(text)
-    fields = rating_line_fields(clean_payload_line(text))
-    date, film, user, rate = fields
-    n_fields = F.size(F.split(stripped, ","))
-    return (F.when(F.col(value).isNull(), F.lit("null_value"))
-            .when(~is_valid_utf8(value), F.lit("bad_utf8"))
-            .when(F.instr(stripped, "\n") > 0, F.lit("multi_line"))
-            .when(stripped == F.lit(RATING_HEADER), F.lit("header"))
-            .when(n_fields != 4, F.lit("field_count"))
-            .when(date.isNull(), F.lit("bad_date"))
-            .when(film.isNull(), F.lit("bad_film"))
-            .when(user.isNull(), F.lit("bad_user"))
-            .when(rate.isNull(), F.lit("bad_rate"))
-            .when(~rate.between(1, 5), F.lit("rate_range")))
+def checked(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Columns ``keep``, the payload's text as ``raw``, and ``reason``: its first failing check, or null for one clean rating line.
+
+    Text and fields are computed once, since every check uses them.
+    """
+    text = decode_utf8("value")
+    texts = computed_once(messages.select(*keep, F.col("value").isNull().alias("_null"), is_valid_utf8("value").alias("_valid"),
+                                          text.alias("raw"), strip_one_cr(text).alias("_line")))
+    parsed = computed_once(texts.select(*texts.columns, *rating_line_fields(clean_payload_line("raw"))))
+    reason = (F.when(F.col("_null"), F.lit("null_value"))
+              .when(~F.col("_valid"), F.lit("bad_utf8"))
+              .when(F.instr("_line", "\n") > 0, F.lit("multi_line"))
+              .when(F.col("_line") == F.lit(RATING_HEADER), F.lit("header"))
+              .when(F.size(F.split("_line", ",")) != 4, F.lit("field_count"))
+              .when(F.col("date").isNull(), F.lit("bad_date"))
+              .when(F.col("film_id").isNull(), F.lit("bad_film"))
+              .when(F.col("user_id").isNull(), F.lit("bad_user"))
+              .when(F.col("rate").isNull(), F.lit("bad_rate"))
+              .when(~F.col("rate").between(1, 5), F.lit("rate_range")))
+    return parsed.select(*keep, reason.alias("reason"), "raw")
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """(partition, offset, reason, raw) of every message that is not one clean rating line."""
-    tagged = messages.select("partition", "offset", quarantine_reason().alias("reason"),
-                             decode_utf8("value").alias("raw"))
-    return tagged.where(F.col("reason").isNotNull())
+    return checked(messages).where(F.col("reason").isNotNull())
 
 
 def error_summary(messages: DataFrame) -> DataFrame:
     """Messages per (partition, broker hour, reason), with 'clean' for passing messages."""
-    return (messages.select("partition", truncate_seconds("timestamp", 3600).alias("hour"),
-                            F.coalesce(quarantine_reason(), F.lit(CLEAN)).alias("reason"))
-            .groupBy("partition", "hour", "reason").agg(F.count(F.lit(1)).alias("messages")))
+    return (checked(messages, ("partition", "timestamp"))
+            .groupBy("partition", truncate_seconds("timestamp", 3600).alias("hour"), F.coalesce("reason", F.lit(CLEAN)).alias("reason"))
+            .agg(F.count(F.lit(1)).alias("messages")))
 
 
 def key_mismatch(messages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import parse_archive_line
+from ..functions.parse import computed_once, parse_archive_line
 from ..operators.joins import dimension
 from .archive import is_header
 from .files import exists
@@ -56,7 +56,7 @@ def write_dataset(lines: DataFrame, folder: str) -> ArchiveDataset:
 
 def _write(lines: DataFrame, originals: DataFrame, version: str) -> None:
     kept = lines.join(originals.where(F.col("file_name") == F.col("original")).select("file_name"), "file_name", "left_semi")
-    parsed = kept.where(~is_header("line")).select("file_name", F.col("line_no").cast("int"), "line", *parse_archive_line("line"))
+    parsed = computed_once(kept.where(~is_header("line")).select("file_name", F.col("line_no").cast("int"), "line", *parse_archive_line("line")))
     usable = F.col("date").isNotNull() & F.col("film_id").isNotNull()
     month = F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds("date") / F.lit(86400)).cast("int")), "yyyy-MM")
     marked = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import parse_payload
+from ..functions.parse import computed_once, parse_payload
 from ..functions.text import decode_utf8, is_valid_utf8
 
 # Schema of one topic record, as the Kafka source delivers it.
@@ -68,7 +68,7 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "o
 
 def usable(ratings: DataFrame) -> DataFrame:
     """Ratings that scoring can place: non-null date and film_id."""
-    return ratings.where(F.col("date").isNotNull() & F.col("film_id").isNotNull())
+    return computed_once(ratings).where(F.col("date").isNotNull() & F.col("film_id").isNotNull())
 
 
 def publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

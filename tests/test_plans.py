@@ -42,3 +42,10 @@ def test_stream_plan_has_one_stateful_aggregate(spark, small_dir):
     assert len(stateful) == 1 and "window" in stateful[0]
     assert "EventTimeWatermark" in logical
     assert result.isStreaming
+
+
+def test_filtered_ratings_are_parsed_once(spark, small_dir):
+    for job in (jobs.latest_user_film_rating, jobs.user_rating_sessions):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert "Generate inline" in plan and not any("make_valid_utf8" in f.lower() or "value#" in f for f in filters)
