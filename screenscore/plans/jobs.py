@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import parse_archive_line
 from ..operators import changelog as clog
-from ..operators import film_stats, microbatch, offsets, quality, recommend, scores, similar, store, title_history, user_stats
+from ..operators import audience, film_stats, microbatch, offsets, quality, recommend, scores, similar, store, title_history, user_stats
 from ..sources import archive, archive_dataset, titles, topic
 from ..sources.keyed_table import KeyedTable
 from ..sources.tables import read_table
@@ -310,6 +310,13 @@ def latest_user_film_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_stats.latest_per_user_film(r)
 
 
+def audience_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated different users and exact ratings of each film by month, quarter and year, from stored daily summaries."""
+    path = run_dir(spark, "daily-audience")
+    audience.add_ratings(path, inputs.ratings(spark, data_dir), "topic")
+    return audience.by_period(audience.read_daily(spark, path))
+
+
 def rating_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film windows far above the film's usual window count."""
     return film_stats.burst_alerts(window_scores(spark, data_dir))
