@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import parse_archive_line
 from ..operators import changelog as clog
-from ..operators import audience, film_stats, microbatch, offsets, quality, recommend, scores, similar, store, title_history, user_stats
+from ..operators import audience, film_stats, microbatch, offsets, quality, recommend, revisions, scores, similar, store, title_history, user_stats
 from ..sources import archive, archive_dataset, titles, topic
 from ..sources.keyed_table import KeyedTable
 from ..sources.tables import read_table
@@ -372,6 +372,13 @@ def changelog_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return clog.replays(inputs.changelog(spark, data_dir))
 
 
+def score_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of the changelog's result rows, with the batches between which it was valid, from the stored history."""
+    path = run_dir(spark, "revisions")
+    revisions.add_batches(path, inputs.changelog(spark, data_dir), "changelog")
+    return revisions.history(revisions.read_revisions(spark, path))
+
+
 def score_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog rows that break the result table's constraints, with the reason.
 
