@@ -494,9 +494,24 @@ def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.held_out_predictions(inputs.ratings(spark, data_dir))
 
 
+def _stored_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written once to shared storage, for jobs that use them several times."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def similar_films(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """For each film, the films whose likers overlap most with its own."""
-    path = run_dir(spark, "likes")
     titled = inputs.title_table(spark, data_dir)
-    similar.likes(latest_user_film_rating(spark, data_dir), titled).write.parquet(path)
-    return similar.most_similar(spark.read.parquet(path), titled, count)
+    liked = _stored_rows(similar.likes(latest_user_film_rating(spark, data_dir), titled), "likes")
+    return similar.most_similar(liked, titled, count)
+
+
+def film_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """For each user, unrated films that are most similar to those they like."""
+    titled = inputs.title_table(spark, data_dir)
+    latest = _stored_rows(latest_user_film_rating(spark, data_dir), "latest-ratings")
+    liked = _stored_rows(similar.likes(latest, titled), "likes")
+    lists = _stored_rows(similar.most_similar(liked, titled), "similar-films")
+    return similar.recommend(liked, latest, lists, titled, count)

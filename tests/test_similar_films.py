@@ -47,3 +47,26 @@ def test_job_equals_all_pairs(spark, small_dir, odd_dir):
         titles = {f: t for f, (_, t) in model.titles(model.table(folder, "title_lines")).items()}
         got = sorted((tuple(r) for r in jobs.similar_films(spark, folder).collect()), key=lambda r: r[:2])
         assert got == sorted(_plain(liked, titles), key=lambda r: r[:2])
+
+
+def test_recommendations_equal_plain_votes(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        latest = jobs.latest_user_film_rating(spark, folder).collect()
+        titles = {f: t for f, (_, t) in model.titles(model.table(folder, "title_lines")).items()}
+        liked = [(r.user_id, r.film_id) for r in latest if r.rate in (4, 5) and r.film_id in titles]
+        rated = {(r.user_id, r.film_id) for r in latest}
+        lists, votes = defaultdict(list), defaultdict(lambda: [0, 0])
+        for film, _, other, _, both, _ in _plain(liked, titles):
+            lists[film].append((other, both))
+        for user, film in liked:
+            for other, both in lists[film]:
+                if (user, other) not in rated:
+                    votes[user, other][0] += 1
+                    votes[user, other][1] += both
+        by_user = defaultdict(list)
+        for (user, film), (n, support) in votes.items():
+            by_user[user].append((-n, -support, film))
+        expected = {(user, rank): (film, titles[film], -n, -support) for user, rows in by_user.items()
+                    for rank, (n, support, film) in enumerate(sorted(rows)[:10], 1)}
+        got = jobs.film_recommendations(spark, folder).collect()
+        assert len(got) == len(expected) and {(r[0], r[1]): tuple(r[2:]) for r in got} == expected
