@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import parse_archive_line
 from ..operators import changelog as clog
-from ..operators import audience, film_stats, microbatch, offsets, quality, recommend, revisions, scores, similar, store, title_history, user_stats
+from ..operators import audience, film_stats, microbatch, offsets, quality, recommend, replay, revisions, scores, similar, store, title_history, user_stats
 from ..sources import archive, archive_dataset, titles, topic
 from ..sources.keyed_table import KeyedTable
 from ..sources.tables import read_table
@@ -456,6 +456,12 @@ def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replay_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive lines that never arrived in the topic, as payloads to publish again."""
+    lines = archive.publishable_messages(inputs.archive_lines(spark, data_dir))
+    return replay.missing_lines(lines, inputs.messages(spark, data_dir))
+
+
 def typed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable archive ratings as a dataset by month, each copied file once."""
     return archive_dataset.write_dataset(inputs.archive_lines(spark, data_dir), run_dir(spark, "archive-dataset")).ratings
