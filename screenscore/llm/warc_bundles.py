@@ -30,6 +30,8 @@ from .stored import stored
 
 FRAME_BYTES = 1 << 20
 _TABLE_FRAME, _TABLE_END = 0x184D2A5E, 0x8F92EAB1
+# Packed bytes that one task reads.
+_TASK_BYTES = 4 << 20
 _INDEX = "record long, bundle string, frame_at long, frame_size int, at int, size int"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -143,8 +145,13 @@ def archive_pages(pages: DataFrame, path: str, least_revisit: int = 0) -> DataFr
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """Every record that the index names, each frame read and unpacked once."""
-    frames = index.groupBy("bundle", "frame_at", "frame_size").agg(F.sort_array(F.collect_list(F.struct("at", "size"))).alias("records"))
+    """Every record that the index names, each frame read and unpacked once.
+
+    The index is small beside the archive, so the number of tasks is set by the size of the frames.
+    """
+    packed = index.select("bundle", "frame_at", "frame_size").distinct().agg(F.sum("frame_size")).first()[0] or 0
+    frames = (index.repartition(1 + packed // _TASK_BYTES, "bundle", "frame_at").groupBy("bundle", "frame_at", "frame_size")
+              .agg(F.sort_array(F.collect_list(F.struct("at", "size"))).alias("records")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
