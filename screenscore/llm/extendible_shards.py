@@ -95,6 +95,10 @@ def _in_parts(equal: DataFrame) -> DataFrame:
 
 
 def write_shards(rows: DataFrame, path: str, limit: int, by: tuple[str, ...] = ("doc_id", "text")) -> None:
-    """Write rows as Parquet, one folder and one file for each shard of at most ``limit`` bytes of text."""
+    """Write rows as Parquet, one folder and one file for each shard of at most ``limit`` bytes of text.
+
+    There are as many tasks as the text has limits, so a task writes a few shards however large the table is.
+    """
     directory = build_directory(rows, limit, by)
-    assign_shards(rows, directory, by).repartition("shard").write.partitionBy("shard").parquet(path)
+    tasks = 1 + 2 * (directory.agg(F.sum("bytes")).first()[0] or 0) // limit
+    assign_shards(rows, directory, by).repartition(tasks, "shard").write.partitionBy("shard").parquet(path)
