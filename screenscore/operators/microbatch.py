@@ -15,6 +15,9 @@ the data volume; it is joined by broadcast or read as a scalar subquery.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,3 +119,32 @@ def open_state(batched: DataFrame, wm: DataFrame, days: int = 30) -> DataFrame:
                  F.sum(F.coalesce("c", F.lit(0))).over(running).alias("closed")))
     return t.select(F.col("batch").cast("int"), (F.col("active") - F.col("closed")).cast("bigint").alias("open_groups"),
                     F.col("closed").cast("bigint").alias("closed_groups"))
+
+
+def delay_costs(cells: DataFrame, marks: DataFrame, delays: Sequence[int], days: int = 30) -> DataFrame:
+    """For each watermark delay in days, the ratings that the final-mode job would lose and the groups it would hold.
+
+    ``cells`` has one row for each ``batch``, ``film_id`` and window (its start as ``date``) with the number of ``ratings``; ``marks`` are the watermarks of
+    any delay.  Both are small beside the ratings, which aren't read again for each delay.
+    """
+    length = window_seconds(days)
+    rows = []
+    for delay in delays:
+        late = F.timestamp_seconds(F.unix_seconds("max_event") - F.lit(delay * 86400))
+        moved = marks.withColumn("watermark", F.coalesce(late, F.timestamp_seconds(F.lit(0))))
+        last = moved.agg(F.max(F.unix_seconds("watermark"))).scalar()
+        lost = late_ratings(cells, moved, days).agg(F.coalesce(F.sum("ratings"), F.lit(0))).scalar()
+        peak = open_state(cells, moved, days).agg(F.coalesce(F.max("open_groups"), F.lit(0))).scalar()
+        groups = accepted(cells, moved, days).select("window_start", "film_id").distinct()
+        rows.append(groups.agg(F.count_if(F.col("window_start") + F.lit(length) <= last).alias("published_groups"))
+                    .select(F.lit(delay).alias("delay_days"), lost.alias("dropped_ratings"), "published_groups", peak.alias("peak_open_groups")))
+    usable = cells.agg(F.sum("ratings")).scalar()
+    return reduce(DataFrame.unionByName, rows).select(
+        "delay_days", "dropped_ratings", (F.col("dropped_ratings") / usable).alias("dropped_share"), "published_groups", "peak_open_groups")
+
+
+def cells_by_batch(batched: DataFrame, days: int = 30) -> DataFrame:
+    """Usable ratings counted by micro-batch, window and film; the window's start stands for their ``date``."""
+    placed = batched.where(F.col("date").isNotNull() & F.col("film_id").isNotNull())
+    start = F.timestamp_seconds(window_start("date", days))
+    return placed.groupBy("batch", start.alias("date"), "film_id").agg(F.count(F.lit(1)).alias("ratings"))

@@ -493,6 +493,13 @@ def open_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return microbatch.open_state(*_hourly(spark, data_dir), WINDOW_DAYS)
 
 
+def watermark_tradeoff(spark: SparkSession, data_dir: str, delays: tuple[int, ...] = (1, 3, 7, 14, 30, 60)) -> DataFrame:
+    """Ratings lost and groups held by the final-mode job for several watermark delays in days."""
+    batched, hours = _hourly(spark, data_dir)
+    cells = _stored_rows(microbatch.cells_by_batch(batched, WINDOW_DAYS), "batch-cells")
+    return microbatch.delay_costs(cells, hours, delays, WINDOW_DAYS)
+
+
 # --- recommendation -------------------------------------------------------
 
 def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
