@@ -7,9 +7,9 @@ by the pigeonhole principle, a chunk that differs in at most one place.  So
 each chunk is indexed five times, leaving out one place each time, and all such pairs meet under a common key.
 At a similarity of 0.8 fewer than one pair in a million meets under no key.
 
-A key may hold very many classes, so they are not paired at once.  In each of four rounds
+A key may hold very many classes, so they are not paired at once.  In each round
 each key has two centres, a class is compared only with the centre that it shares most keys with,
-and linked classes merge into components.  Then all pairs that share a key but lie in different
+and linked classes merge into components.  Rounds go on while they still link many classes.  Then all pairs that share a key but lie in different
 components are compared, after two sketches have ruled out most of them: 1024 one-bit
 minimum hashes, and the parities of 1024 bins, which bound the sets' difference from below.
 Links are confirmed on full sets.
@@ -154,7 +154,7 @@ class _Classes:
         entries = self.classes.select("node", F.explode(_keys("signature")).alias("key"))
         shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
         shared = stored(entries.join(shared, "key"), "shared-keys")
-        found = shared.select("node", F.col("node").alias("component")).limit(0)
+        found, most = shared.select("node", F.col("node").alias("component")).limit(0), 0
         for turn in range(rounds):
             keyed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
             order = F.struct(F.xxhash64("component", F.lit(turn)).alias("order"), "component", "node")
@@ -165,6 +165,11 @@ class _Classes:
             pairs = stored(self.close(pairs), "nearest-centres")
             links = self.confirmed(pairs, self.full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
             found = merge_components(found, links)
+            linked = links.count()
+            most = max(most, linked)
+            # What few classes are left to link costs less in the full comparison than in another round.
+            if 4 * linked <= most:
+                break
         return merge_components(found, self.confirmed(*self.remaining(shared, found)))
 
     def remaining(self, shared: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
