@@ -7,6 +7,9 @@ its first four to seven bytes, so unseen endings of a known stem still count.
 Only whole documents carry labels.  The tokens to learn from are therefore
 labelled first: a token of a toxic text is toxic if one of its forms occurs
 in toxic texts significantly more often than in others.
+
+Clean texts may quote one such word where toxic ones repeat them.  A document's score therefore adds up the
+evidence of its most toxic tokens; their number is fixed, so long texts don't score higher for being long.
 """
 
 from __future__ import annotations
@@ -25,6 +28,10 @@ from .text_arrays import NON_LETTERS, span_hashes, text_bytes, word_spans
 _PREFIXES = (4, 5, 6, 7)
 _BITS = 20
 _WINDOW = 32
+#: Tokens whose evidence makes up a document's score.
+_COUNTED = 4
+#: Share of toxic texts that scores assume; the share in a training sample depends on how it was drawn.
+_SHARE = 0.2
 
 
 def _lower(text: str | None) -> np.ndarray:
@@ -72,24 +79,31 @@ class SpanTagger:
     def odds(self, forms: np.ndarray) -> np.ndarray:
         return np.exp(np.clip(self.weights[forms].sum(axis=-1) + self.bias, -30, 30))
 
+    def marginals(self, forms: np.ndarray) -> np.ndarray:
+        """Odds of each token of one text being toxic, given the whole text."""
+        return np.multiply(*chain_ratios(self.odds(forms).tolist(), math.exp(self.pull)))
+
+    def score(self, odds: np.ndarray) -> float:
+        """Score of a text (0 to 1) from the marginal odds of its tokens."""
+        slope, shift = self.scale
+        return float(1 / (1 + np.exp(-np.clip(slope * _evidence(odds) + shift, -30, 30))))
+
     def tag(self, text: str | None) -> tuple[float, list[dict[str, int]]]:
-        """Score of the text, from its largest marginal, and the character offsets of its toxic tokens."""
+        """Score of the text and the character offsets of its toxic tokens, those likelier toxic than not."""
         starts, ends, forms = token_forms(text)
         if not len(starts):
             return 0.0, []
-        scores = self.scores(forms)
-        toxic = np.flatnonzero(scores >= 0.5)
+        odds = self.marginals(forms)
+        toxic = np.flatnonzero(odds >= 1)
         spans = []
         if len(toxic):
             letters = np.cumsum((text_bytes(text) & 0xC0) != 0x80)
             spans = [{"start": int(letters[starts[i]]) - 1, "end": int(letters[ends[i] - 1])} for i in toxic]
-        return float(scores.max()), spans
+        return self.score(odds), spans
 
-    def scores(self, forms: np.ndarray) -> np.ndarray:
-        """Scaled marginal probability of each token of one text."""
-        forward, backward = chain_ratios(self.odds(forms).tolist(), math.exp(self.pull))
-        slope, shift = self.scale
-        return 1 / (1 + np.exp(-np.clip(slope * np.log(np.multiply(forward, backward)) + shift, -30, 30)))
+
+def _evidence(odds: np.ndarray) -> float:
+    return float(np.log(np.sort(np.log1p(odds))[-_COUNTED:].sum()))
 
 
 def _telling_forms(texts: list[np.ndarray], labels: np.ndarray, least: float = 25.0) -> np.ndarray:
@@ -151,18 +165,18 @@ def fit(examples: list[tuple[str, int]], steps: int = 300, rate: float = 0.3) ->
         tagger.weights += rate * slope / np.sqrt(squares)
         tagger.bias += rate * float(error.sum())
         tagger.pull += rate * float((marks[1:] * marks[:-1] - both).sum()) / len(picked)
-    tagger.scale = _scale([tagger.scores(t).max() for t, _ in unseen], [y for _, y in unseen])
+    tagger.scale = _scale([_evidence(tagger.marginals(t)) for t, _ in unseen], [y for _, y in unseen])
     return tagger
 
 
-def _scale(scores: list[float], labels: list[int], steps: int = 500) -> tuple[float, float]:
-    """Slope and shift that turn log-odds of texts left out of the fit into chances, with both labels equally frequent."""
-    odds, truth = np.log(np.array(scores) / (1 - np.array(scores))), np.array(labels, dtype=float)
+def _scale(evidence: list[float], labels: list[int], steps: int = 3000) -> tuple[float, float]:
+    """Slope and shift that turn the evidence of texts left out of the fit into chances, at a share of ``_SHARE`` toxic texts."""
+    x, truth = np.array(evidence), np.array(labels, dtype=float)
     if len(set(labels)) < 2:
         return 1.0, 0.0
-    share = np.where(truth == 1, 1 / truth.sum(), 1 / (1 - truth).sum()) / 2
-    centre, spread = odds.mean(), odds.std() + 1e-6
-    x, slope, shift = (odds - centre) / spread, 1.0, 0.0
+    share = np.where(truth == 1, _SHARE / truth.sum(), (1 - _SHARE) / (1 - truth).sum())
+    centre, spread = x.mean(), x.std() + 1e-6
+    x, slope, shift = (x - centre) / spread, 1.0, 0.0
     for _ in range(steps):
         error = share * (truth - 1 / (1 + np.exp(-(slope * x + shift))))
         slope, shift = slope + 2 * float(error @ x), shift + 2 * float(error.sum())

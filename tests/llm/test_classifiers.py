@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
 from screenscore.llm import language_kernel, passage_quality, toxic_spans
@@ -97,6 +98,20 @@ def test_short_texts_train_too():
     assert sum((tagger.tag(text)[0] >= 0.7) == label for text, label in made[200:]) >= 97
 
 
+def test_a_word_quoted_once_is_not_toxic_where_toxic_texts_repeat_it():
+    rng = np.random.default_rng(4)
+    fill = ["".join(rng.choice(list("abcdefghik"), 6)) for _ in range(300)]
+
+    def text(toxic, length=80):  # invented insult; every sixth clean text quotes it once
+        insults = ["smelvid"] * (int(rng.integers(3, 6)) if toxic else int(rng.random() < 1 / 6))
+        return " ".join(rng.permutation([*insults, *rng.choice(fill, length)]))
+
+    tagger = toxic_spans.fit([(text(k % 2), k % 2) for k in range(1000)])
+    quoted = "smelvid " + " ".join(fill[:80])
+    assert tagger.tag(quoted)[0] < 0.7 <= tagger.tag(quoted + " smelvid" * 3)[0]
+    assert tagger.tag(text(False, 50_000).replace("smelvid", "other"))[0] < 0.7
+
+
 def test_insults_of_a_rarely_toxic_language_are_telling():
     rng = random.Random(7)
 
