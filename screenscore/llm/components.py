@@ -33,17 +33,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         found = (found.join(moved, F.col("component") == F.col("a"), "left")
                  .select("node", F.coalesce("to", "component").alias("component")))
     return stored(found, "components")
-
-
-def merge_components(found: DataFrame, links: DataFrame) -> DataFrame:
-    """Components (``node``, ``component``) after further ``links`` (``a``, ``b``) have joined some of them.
-
-    Only the components that a link touches are compared, not their nodes.
-    """
-    of_a, of_b = found.toDF("a", "of_a"), found.toDF("b", "of_b")
-    between = links.join(of_a, "a", "left").join(of_b, "b", "left").select(
-        F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
-    moved = connected_components(between)
-    new = moved.join(found.select("node"), "node", "left_anti")
-    kept = found.join(moved.toDF("component", "to"), "component", "left").select("node", F.coalesce("to", "component").alias("component"))
-    return stored(kept.union(new.select("node", "component")), "components")

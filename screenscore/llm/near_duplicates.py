@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrow_rows import map_texts
-from .components import merge_components
+from .components import connected_components
 from .stored import numbered, stored
 from .text_arrays import shingle_hashes, span_hashes, text_bytes, word_spans
 
@@ -154,7 +154,8 @@ class _Classes:
         entries = self.classes.select("node", F.explode(_keys("signature")).alias("key"))
         shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
         shared = stored(entries.join(shared, "key"), "shared-keys")
-        found, most = shared.select("node", F.col("node").alias("component")).limit(0), 0
+        found = shared.select("node", F.col("node").alias("component")).limit(0)
+        links, most = shared.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), 0
         for turn in range(rounds):
             keyed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
             order = F.struct(F.xxhash64("component", F.lit(turn)).alias("order"), "component", "node")
@@ -163,14 +164,15 @@ class _Classes:
                      .where("component <> centre.component").groupBy(F.col("node").alias("a"), F.col("centre.node").alias("b"))
                      .agg(F.count("*").alias("keys")).groupBy("a").agg(F.max_by("b", F.struct("keys", "b")).alias("b")))
             pairs = stored(self.close(pairs), "nearest-centres")
-            links = self.confirmed(pairs, self.full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
-            found = merge_components(found, links)
-            linked = links.count()
+            new = self.confirmed(pairs, self.full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
+            links = links.union(new)
+            found = connected_components(links)
+            linked = new.count()
             most = max(most, linked)
             # What few classes are left to link costs less in the full comparison than in another round.
             if 4 * linked <= most:
                 break
-        return merge_components(found, self.confirmed(*self.remaining(shared, found)))
+        return connected_components(links.union(self.confirmed(*self.remaining(shared, found))))
 
     def remaining(self, shared: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All pairs that share a key, lie in different components and may be similar enough; and the full sets of their ends.
