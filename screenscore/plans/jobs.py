@@ -352,6 +352,11 @@ def user_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_stats.rating_bias(inputs.ratings(spark, data_dir))
 
 
+def rating_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well earlier ratings predict the rates of each later window."""
+    return user_stats.backtest(inputs.ratings(spark, data_dir))
+
+
 def film_rating_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k films with the largest shares of all usable ratings."""
     return film_stats.rating_share(inputs.ratings(spark, data_dir), k)

@@ -379,6 +379,22 @@ SELECT user_id, count(*) AS ratings, avg(rate - m) AS bias
 FROM scale JOIN film_mean USING (film_id) GROUP BY user_id HAVING count(*) >= 5
 """
 
+# Error per window of film mean + user mean - overall mean, all taken over earlier windows.
+RATING_BACKTEST = RATINGS_CTE + """, scale AS (
+  SELECT CAST(floor(secs / 2592000) AS BIGINT) * 2592000 AS window_start, film_id, user_id, rate
+  FROM usable WHERE user_id IS NOT NULL AND rate BETWEEN 1 AND 5
+), windows AS (SELECT DISTINCT window_start AS w FROM scale),
+overall AS (SELECT w, avg(rate) AS a FROM windows JOIN scale ON window_start < w GROUP BY w),
+film AS (SELECT w, film_id, avg(rate) AS f FROM windows JOIN scale ON window_start < w GROUP BY w, film_id),
+person AS (SELECT w, user_id, avg(rate) AS u FROM windows JOIN scale ON window_start < w GROUP BY w, user_id)
+SELECT window_start, count(*) AS ratings, sqrt(avg((rate - (coalesce(f, a) + coalesce(u, a) - a)) ** 2)) AS rmse,
+       sqrt(avg((rate - a) ** 2)) AS mean_rmse
+FROM scale JOIN overall ON overall.w = window_start
+LEFT JOIN film ON film.w = window_start AND film.film_id = scale.film_id
+LEFT JOIN person ON person.w = window_start AND person.user_id = scale.user_id
+GROUP BY window_start
+"""
+
 # Latest rating of each user and film.
 LATEST_USER_FILM_RATING = RATINGS_CTE + """
 SELECT user_id, film_id, to_timestamp(secs) AS date, rate, versions FROM (

@@ -46,6 +46,7 @@ CASES = [
     ("film_cumulative_scores", oracles.FILM_CUMULATIVE_SCORES),
     ("trending_films", oracles.TRENDING_FILMS),
     ("user_rating_bias", oracles.USER_RATING_BIAS),
+    ("rating_backtest", oracles.RATING_BACKTEST),
     ("latest_user_film_rating", oracles.LATEST_USER_FILM_RATING),
     ("film_rating_share", oracles.FILM_RATING_SHARE),
     ("scores_since_start", oracles.SCORES_SINCE_START),
