@@ -15,10 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .samples import labelled_texts
 from .text_arrays import text_bytes
 
 GRAMS = 1 << 14
@@ -60,6 +59,24 @@ class LanguageModel:
         return names, scores
 
 
+def _kernel_space(centres: np.ndarray) -> np.ndarray:
+    """The matrix that takes presence vectors into the Nystroem space of the landmarks."""
+    values, vectors = np.linalg.eigh((centres @ centres.T).astype(np.float64))
+    used = values > 1e-6 * values.max()
+    return centres.T @ (vectors[:, used] / np.sqrt(values[used])).astype(np.float32)
+
+
+def _sums(texts: list[str], to_space: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Products of the texts' points in that space, added up, and the sum of the points."""
+    points = (presence(texts) @ to_space).astype(np.float64)
+    return points.T @ points, points.sum(axis=0)
+
+
+def _solve(languages: list[str], to_space: np.ndarray, gram: np.ndarray, target: np.ndarray, ridge: float) -> LanguageModel:
+    weights = np.linalg.solve(gram + ridge * np.eye(len(gram)), target)
+    return LanguageModel(languages, (to_space @ weights).astype(np.float32))
+
+
 def fit(examples: list[tuple[str, str]], landmarks: int = 400, ridge: float = 0.1) -> LanguageModel:
     """Fit one ridge regression per language on (text, language) pairs.
 
@@ -72,39 +89,76 @@ def fit(examples: list[tuple[str, str]], landmarks: int = 400, ridge: float = 0.
         return LanguageModel([], np.zeros((GRAMS, 0), dtype=np.float32))
     by_language = [[t for t, g in examples if g == name] for name in languages]
     each = max(1, landmarks // len(languages))
-    centres = presence([t for texts in by_language for t in texts[::max(1, len(texts) // each)][:each]])
-    values, vectors = np.linalg.eigh((centres @ centres.T).astype(np.float64))
-    used = values > 1e-6 * values.max()
-    to_space = centres.T @ (vectors[:, used] / np.sqrt(values[used])).astype(np.float32)
+    to_space = _kernel_space(presence([t for texts in by_language for t in texts[::max(1, len(texts) // each)][:each]]))
     size = to_space.shape[1]
-    gram, target = ridge * np.eye(size), np.zeros((size, len(languages)))
+    gram, target = np.zeros((size, size)), np.zeros((size, len(languages)))
     for k, texts in enumerate(by_language):
         for at in range(0, len(texts), _BLOCK):
-            points = (presence(texts[at:at + _BLOCK]) @ to_space).astype(np.float64) / np.sqrt(len(texts))
-            gram += points.T @ points
-            target[:, k] += points.sum(axis=0) / np.sqrt(len(texts))
-    return LanguageModel(languages, (to_space @ np.linalg.solve(gram, target)).astype(np.float32))
+            products, points = _sums(texts[at:at + _BLOCK], to_space)
+            gram += products / len(texts)
+            target[:, k] += points / len(texts)
+    return _solve(languages, to_space, gram, target, ridge)
+
 
+def _add_tables(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(v, dtype=np.float64) for v in table.column("sums").to_pylist())
+    return pa.table({"row": table.column("row")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
-def learn_languages(documents: DataFrame, per_language: int = 1000) -> LanguageModel:
-    """Fit on about ``per_language`` documents of each value of ``lang``."""
-    labels = documents.select("doc_id", F.col("lang").alias("label"))
-    return fit(labelled_texts(documents, labels, per_label=per_language))
 
+def learn_languages(documents: DataFrame, landmarks: int = 400, ridge: float = 0.1) -> LanguageModel:
+    """Fit on every document that has a ``lang`` and a letter.
+
+    Only the landmarks, which span the kernel's space, are picked by hash.  Tasks add up what
+    their texts contribute to the regression, so the driver gets sums whose size doesn't depend on the documents.
+    """
+    taught = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    counts = {r["lang"]: r["count"] for r in taught.groupBy("lang").count().collect()}
+    languages = sorted(counts)
+    if not languages:
+        return fit([])
+    each = max(1, landmarks // len(languages))
+    nearest = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    share = F.element_at(F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, 4 * each / counts[name]))]), F.col("lang"))
+    few = (taught.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) <= share * (1 << 30))
+           .select("lang", F.substring("text", 1, 50_000).alias("text")))
+    picked = few.distinct().withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= each).select("text", "lang", "n").collect()
+    if not picked:
+        picked = taught.select(F.substring("text", 1, 50_000).alias("text"), "lang").limit(each).collect()
+    centres = presence([r["text"] for r in sorted(picked, key=lambda r: (r["lang"], r["text"]))])
+    to_space = _kernel_space(centres)
+    size = to_space.shape[1]
 
-def learn_with_limit(documents: DataFrame, per_language: int = 1000) -> tuple[LanguageModel, float]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size + len(languages)))
+        for batch in batches:
+            texts, names = np.array(batch.column(0).to_pylist(), dtype=object), np.array(batch.column(1).to_pylist(), dtype=object)
+            for k, name in enumerate(languages):
+                own = texts[names == name]
+                for at in range(0, len(own), _BLOCK):
+                    products, points = _sums(list(own[at:at + _BLOCK]), to_space)
+                    sums[:, :size] += products / counts[name]
+                    sums[:, size + k] += points / counts[name]
+        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array([row.tobytes() for row in sums], pa.binary())],
+                                         names=["row", "sums"])
+
+    parts = taught.select("text", "lang").mapInArrow(add_up, "row INT, sums BINARY")
+    rows = parts.groupBy("row").applyInArrow(_add_tables, "row INT, sums BINARY").collect()
+    total = np.stack([np.frombuffer(r["sums"], dtype=np.float64) for r in sorted(rows, key=lambda r: r["row"])])
+    return _solve(languages, to_space, total[:, :size], total[:, size:], ridge)
+
+
+def learn_with_limit(documents: DataFrame) -> tuple[LanguageModel, float]:
     """A model, and the score under which a text of ``LONG`` characters or more is in none of its languages.
 
-    The limit lies a tenth below the lowest score of right answers on the quarter of the sample that
-    the fit leaves out.  Fewer than 100 such answers are too few to tell, and the limit is 0.
+    The limit lies a tenth below the lowest score of right answers on the quarter of the documents, by the
+    hash of their text, that the fit leaves out.  Fewer than 100 such answers are too few to tell, and the limit is 0.
     """
-    labels = documents.select("doc_id", F.col("lang").alias("label"))
-    examples = labelled_texts(documents, labels, per_label=per_language)
-    model = fit([example for k, example in enumerate(examples) if k % 4])
-    left_out = [(text, name) for text, name in examples[::4] if len(text) >= LONG]
-    found = zip(*model.predict([text for text, _ in left_out]), left_out)
-    right = [score for name, score, (_, true) in found if name == true]
-    return model, 0.9 * min(right) if len(right) >= 100 else 0.0
+    left_out = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(4)) == 0
+    model = learn_languages(documents.where(~left_out))
+    tried = documents.where(left_out & F.col("lang").isNotNull() & (F.length("text") >= LONG)).select("text", "lang")
+    right = identify_languages(tried, model).where(F.col("lang") == F.col("lang_pred"))
+    n, lowest = right.agg(F.count(F.lit(1)), F.min("lang_score")).first()
+    return model, 0.9 * lowest if n >= 100 else 0.0
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

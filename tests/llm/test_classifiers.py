@@ -138,3 +138,13 @@ def test_a_repeated_number_gives_one_example(spark):
     docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (2, "c")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, label int")
     assert labelled_texts(docs, labels) == [("a", 1), ("c", 0)]
+
+
+def test_every_document_with_a_language_teaches_it(spark):
+    # Made-up texts; the only ones in the third language are very long.
+    rows = [(k, f"alpha beta {k}", "aa") for k in range(60)] + [(k + 60, f"gamma delta {k}", "bb") for k in range(60)]
+    rows += [(k + 120, "zulu yoke " * 6000 + str(k), "cc") for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING").repartition(5)
+    model = language_kernel.learn_languages(docs)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert model.predict(["alpha beta", "gamma delta", "zulu yoke"])[0] == ["aa", "bb", "cc"]
