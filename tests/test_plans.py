@@ -1,6 +1,7 @@
 """Physical plan shape of the main jobs."""
 
 from screenscore.plans import inputs, jobs
+from screenscore.streaming import scoring
 
 
 def _plan(df):
@@ -30,7 +31,6 @@ def test_stream_plan_has_one_stateful_aggregate(spark, small_dir):
     import tempfile
 
     from screenscore.sources import topic
-    from screenscore.streaming import scoring
 
     src = tempfile.mkdtemp(prefix="plan-src-")
     inputs.messages(spark, small_dir).limit(10).write.mode("overwrite").parquet(os.path.join(src, "part"))
@@ -49,3 +49,13 @@ def test_filtered_ratings_are_parsed_once(spark, small_dir):
         plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         filters = [line for line in plan.splitlines() if "Filter" in line]
         assert "Generate inline" in plan and not any("make_valid_utf8" in f.lower() or "value#" in f for f in filters)
+
+
+def _parses_once(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "Generate inline" in plan and not any("value#" in line for line in plan.splitlines() if "Filter" in line or "Aggregate" in line)
+
+
+def test_scoring_stream_parses_each_rating_once(spark, small_dir):
+    ratings = scoring.parse_stream(inputs.messages(spark, small_dir))
+    assert _parses_once(scoring.scored_stream(ratings, inputs.title_table(spark, small_dir), scoring.RUNNING))
