@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.parse import parse_payload
+from ..functions.parse import computed_once, parse_payload
 from .common import after_watermark, start
 
 TUPLE = ("date", "film_id", "user_id", "rate")
@@ -20,7 +20,7 @@ TUPLE = ("date", "film_id", "user_id", "rate")
 
 def distinct_ratings(messages: DataFrame, watermark_delay: str = "3 days") -> DataFrame:
     """First copy of each usable rating tuple, with the partition and offset it came from."""
-    parsed = messages.select("partition", "offset", *parse_payload("value"))
+    parsed = computed_once(messages.select("partition", "offset", *parse_payload("value")))
     return (parsed.withWatermark("date", watermark_delay)
             .where(after_watermark("film_id"))
             .dropDuplicates(list(TUPLE)))

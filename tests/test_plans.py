@@ -1,7 +1,7 @@
 """Physical plan shape of the main jobs."""
 
 from screenscore.plans import inputs, jobs
-from screenscore.streaming import scoring
+from screenscore.streaming import dedup, scoring
 
 
 def _plan(df):
@@ -59,3 +59,7 @@ def _parses_once(df):
 def test_scoring_stream_parses_each_rating_once(spark, small_dir):
     ratings = scoring.parse_stream(inputs.messages(spark, small_dir))
     assert _parses_once(scoring.scored_stream(ratings, inputs.title_table(spark, small_dir), scoring.RUNNING))
+
+
+def test_deduplicating_stream_parses_each_rating_once(spark, small_dir):
+    assert _parses_once(dedup.distinct_ratings(inputs.messages(spark, small_dir)))
