@@ -84,3 +84,11 @@ def test_window_edges_are_epoch_aligned(spark):
     df = spark.createDataFrame(rows, "s string").select(F.to_timestamp("s").alias("d"))
     got = [r[0] for r in df.select(window_start("d", 30)).collect()]
     assert got == [-2592000, 1070496000, 1073088000, 1075680000, 1078272000]
+
+
+def test_payloads_cut_once_give_the_same_ratings(spark):
+    from screenscore.functions.parse import parse_payload, parse_payloads_once
+    # Made-up payloads, some deliberately corrupted.
+    payloads = [None, b"", b"2004-01-10,1,7,5\r", b"2004-01-10 13:45:00,1,7,x,9", b"2004-02-30,,7", b"2004-01-10,1,1\xe2,5", b"2004-01-10,3,7,4\n2004-01-11,4,7,4"]
+    rows = spark.createDataFrame([(p,) for p in payloads], "value binary").coalesce(1)
+    assert parse_payloads_once(rows).collect() == rows.select(*parse_payload("value")).collect()
