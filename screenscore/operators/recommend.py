@@ -13,6 +13,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.scratch import run_dir
 from ..sources.topic import usable
 
 
@@ -38,7 +39,10 @@ def held_out_predictions(ratings: DataFrame, test_fraction: float = 0.1, seed: i
     held-out pairs whose user and film were both seen in training;
     ``baseline`` is the training mean, the trivial predictor to beat.
     """
-    rows = training_rows(ratings)
+    # Stored once: the mean, the fit and the predictions would each parse and group all ratings again.
+    path = run_dir(ratings.sparkSession, "training-rows")
+    training_rows(ratings).write.parquet(path)
+    rows = ratings.sparkSession.read.parquet(path)
     held_out = F.pmod(F.xxhash64("user_id", "film_id", F.lit(seed)), F.lit(10_000)) < int(10_000 * test_fraction)
     train, test = rows.where(~held_out), rows.where(held_out)
     mean = train.agg(F.avg("rate")).first()[0]

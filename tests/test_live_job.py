@@ -116,3 +116,11 @@ def test_no_pair_is_held_out_and_trained_on(spark):
     pairs = [(r.user_id, r.film_id) for r in found]
     assert len(pairs) == len(set(pairs)) and 20 < len(pairs) < 200
     assert all(1 <= r.prediction <= 5 for r in found)
+
+
+def test_ratings_are_prepared_for_the_model_once(spark):
+    from screenscore.operators import recommend
+    ratings = spark.range(3000).selectExpr("timestamp_seconds(id) as date", "cast(id % 20 as int) as film_id",
+                                           "cast(id % 37 as int) as user_id", "cast(id % 5 + 1 as int) as rate")
+    files = recommend.held_out_predictions(ratings, max_iter=1).inputFiles()
+    assert files and all("training-rows" in f for f in files)
