@@ -4,9 +4,10 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from screenscore.operators import similar
-from screenscore.plans import jobs
+from screenscore.plans import jobs, scratch
 
 from . import model
 
@@ -70,3 +71,12 @@ def test_recommendations_equal_plain_votes(spark, small_dir, odd_dir):
                     for rank, (n, support, film) in enumerate(sorted(rows)[:10], 1)}
         got = jobs.film_recommendations(spark, folder).collect()
         assert len(got) == len(expected) and {(r[0], r[1]): tuple(r[2:]) for r in got} == expected
+
+
+def test_larger_steps_have_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "TASK_ROWS", 10)
+    counts = spark.range(900).groupBy((F.col("id") % 300).alias("k")).count()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stored = scratch.stored_rows(counts, "counts", 300)
+    assert len(stored.inputFiles()) == 30 and stored.count() == 300
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
