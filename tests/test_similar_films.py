@@ -80,3 +80,15 @@ def test_larger_steps_have_more_tasks(spark, monkeypatch):
     stored = scratch.stored_rows(counts, "counts", 300)
     assert len(stored.inputFiles()) == 30 and stored.count() == 300
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_suggestions_are_not_shuffled(spark):
+    # Made-up ratings: each user likes the first film and has rated the second.
+    liked = spark.createDataFrame([(u, 1) for u in range(9)], "user_id int, film_id int")
+    latest = liked.union(spark.createDataFrame([(u, 2) for u in range(9)], "user_id int, film_id int"))
+    lists = spark.createDataFrame([(1, 2, 9), (1, 3, 5)], "film_id int, similar_film_id int, common_users long")
+    titles = spark.createDataFrame([(f, str(f)) for f in range(1, 4)], "film_id int, title string")
+    found = similar.recommend(liked, latest, lists, F.broadcast(titles))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, found.collect())) == [(u, 1, 3, "3", 1, 5) for u in range(9)]
